@@ -1,0 +1,17 @@
+import pytest
+
+from shoplens import reports
+from shoplens.reference_sql import reference_sql
+
+from compare import assert_same_rows
+
+SALES = ["sales_overview", "category_sales", "monthly_sales_trend", "top_customers",
+         "product_profitability", "customer_churn_status", "repeat_vs_one_time",
+         "country_sales", "segment_sales", "quarterly_segment_sales"]
+
+
+@pytest.mark.parametrize("name", SALES)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(getattr(reports, name)(spark, folder), folder, reference_sql(name))
