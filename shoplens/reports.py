@@ -9,8 +9,9 @@ caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import sales
+from shoplens.operators import churn, dashboard, features, models, sales
 from shoplens.sources.tables import read_shop_tables
 
 
@@ -52,3 +53,78 @@ def segment_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarterly_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.quarterly_segment_sales(read_shop_tables(spark, folder))
+
+
+# Staging models and mart ---------------------------------------------------
+
+def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_orders(read_shop_tables(spark, folder))
+
+
+def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_customers(read_shop_tables(spark, folder))
+
+
+def mart_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return models.mart_revenue_summary(models.stg_orders(read_shop_tables(spark, folder)))
+
+
+# Dashboard datasets ---------------------------------------------------------
+
+def dash_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_revenue_series(mart_revenue_summary(spark, folder))
+
+
+def dash_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_category_revenue(read_shop_tables(spark, folder))
+
+
+def dash_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_country_revenue(read_shop_tables(spark, folder))
+
+
+def dash_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_segment_revenue(read_shop_tables(spark, folder))
+
+
+def dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline cards from the mart and the true churn labels of every buyer."""
+    t = read_shop_tables(spark, folder)
+    return dashboard.dash_kpis(models.mart_revenue_summary(models.stg_orders(t)),
+                               features.churn_base_features(t))
+
+
+# Churn features ---------------------------------------------------------------
+
+def churn_base_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.churn_base_features(read_shop_tables(spark, folder))
+
+
+def churn_derived_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.churn_derived_features(churn_base_features(spark, folder))
+
+
+def churn_label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return features.churn_label_summary(churn_base_features(spark, folder))
+
+
+def churn_category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return features.churn_category_codes(churn_base_features(spark, folder))
+
+
+def churn_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return features.churn_feature_vectors(churn_base_features(spark, folder))
+
+
+def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return (features.stratified_split(churn_base_features(spark, folder))
+            .select("customer_id", "churned", "split"))
+
+
+def churn_class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    train = churn_train_test_split(spark, folder).where(F.col("split") == "train")
+    return features.balanced_class_weights(train).select("customer_id", "churned", "weight")
+
+
+def churn_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_rate_by_group(churn_base_features(spark, folder))
