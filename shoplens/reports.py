@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import churn, dashboard, features, models, sales
+from shoplens.plans import churn_job
 from shoplens.sources.tables import read_shop_tables
 
 
@@ -128,3 +129,24 @@ def churn_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_rate_by_group(churn_base_features(spark, folder))
+
+
+# Churn model ------------------------------------------------------------------
+
+def train_churn_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted forest, one row per tree (depth, node count, weight)."""
+    return churn.forest_summary(spark, churn_job.fit_churn(spark, folder).model)
+
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored by the forest trained on the training split."""
+    return churn_job.scored_buyers(churn_job.fit_churn(spark, folder)).select(
+        "customer_id", "split", "churned", "churn_probability", "churn_prediction")
+
+
+def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.feature_importance(spark, churn_job.fit_churn(spark, folder).model)
+
+
+def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
+    return churn_job.churn_model_run(spark, folder)
