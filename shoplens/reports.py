@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import churn, dashboard, features, models, sales
+from shoplens.operators import churn, dashboard, features, models, quality, sales
 from shoplens.plans import churn_job
-from shoplens.sources.tables import read_shop_tables
+from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
+                                     read_shop_tables)
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,3 +151,38 @@ def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
     return churn_job.churn_model_run(spark, folder)
+
+
+# Data quality -----------------------------------------------------------------
+
+def order_items_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that break a load rule, with their reasons."""
+    return quality.order_items_quarantine(read_shop_tables(spark, folder))[1]
+
+
+def orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orders_quarantine(read_shop_tables(spark, folder))[1]
+
+
+def customers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customers_quarantine(read_shop_tables(spark, folder).customers)[1]
+
+
+def order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedup_order_items(read_shop_tables(spark, folder).order_items)
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_report(read_shop_tables(spark, folder),
+                                                read_order_updates(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_shop_tables(spark, folder)
+    tables = {stored: t.as_dict()[logical] for logical, (stored, _) in SHOP_TABLES.items()}
+    tables[UPDATES_TABLE[0]] = read_order_updates(spark, folder)
+    return quality.column_null_profile(tables)
+
+
+def line_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.line_price_audit(read_shop_tables(spark, folder))
