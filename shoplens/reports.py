@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import churn, dashboard, features, models, quality, sales
+from shoplens.operators import (churn, customers, dashboard, features, models, products,
+                                quality, sales, trends)
 from shoplens.plans import churn_job
 from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
                                      read_shop_tables)
@@ -186,3 +187,121 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_price_audit(read_shop_tables(spark, folder))
+
+
+# Products and baskets ---------------------------------------------------------
+
+def category_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return products.category_profitability(read_shop_tables(spark, folder))
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return products.return_rate_by_product(read_shop_tables(spark, folder))
+
+
+def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return products.top_products_by_category(read_shop_tables(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return products.basket_size_distribution(read_shop_tables(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return products.frequent_product_sets(read_shop_tables(spark, folder))
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_pair_affinity(read_shop_tables(spark, folder))
+
+
+def product_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_heavy_hitters(read_shop_tables(spark, folder))
+
+
+# Customer behaviour -------------------------------------------------------------
+
+def top_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.top_customers_by_country(read_shop_tables(spark, folder))
+
+
+def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_summary(read_shop_tables(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(read_shop_tables(spark, folder))
+
+
+def signup_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.signup_cohort_revenue(read_shop_tables(spark, folder))
+
+
+def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_monthly(read_shop_tables(spark, folder))
+
+
+def purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.purchase_intervals(read_shop_tables(spark, folder))
+
+
+def winback_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.winback_customers(read_shop_tables(spark, folder))
+
+
+def rolling_churn_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rolling_churn_snapshots(read_shop_tables(spark, folder))
+
+
+def first_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.first_purchase_lag(read_shop_tables(spark, folder))
+
+
+def shipping_home_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.shipping_home_mismatch(read_shop_tables(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_scores(churn_base_features(spark, folder))
+
+
+def customer_segmentation_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segmentation_kmeans(churn_base_features(spark, folder))
+
+
+# Trends and rollups ---------------------------------------------------------------
+
+def country_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.country_monthly_growth(read_shop_tables(spark, folder))
+
+
+def market_trend_classification(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.market_trend_classification(read_shop_tables(spark, folder))
+
+
+def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.yoy_monthly_growth(read_shop_tables(spark, folder))
+
+
+def cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cumulative_revenue(read_shop_tables(spark, folder))
+
+
+def revenue_forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_forecast_next_month(mart_revenue_summary(spark, folder))
+
+
+def revenue_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_rollup_cube(read_shop_tables(spark, folder))
+
+
+def status_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.status_mix_by_country(read_shop_tables(spark, folder).orders)
+
+
+def monthly_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_buyers_approx(read_shop_tables(spark, folder))
+
+
+def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.order_value_quantiles_approx(read_shop_tables(spark, folder))
