@@ -8,14 +8,18 @@ caller acts on the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import (churn, customers, dashboard, features, models, products,
                                 quality, sales, trends)
 from shoplens.plans import churn_job
+from shoplens.session import output_path
+from shoplens.streaming import feeds
 from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
-                                     read_shop_tables)
+                                     read_shop_tables, table_path)
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,3 +309,35 @@ def monthly_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return trends.order_value_quantiles_approx(read_shop_tables(spark, folder))
+
+
+# Streaming jobs, run to the end of the stored input ---------------------------------
+
+def _stream_dir(spark: SparkSession, job: str, folder: str) -> str:
+    tag = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(folder))
+    return output_path(spark, "streams", job, tag)
+
+
+def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily completed revenue, streamed from the order lines stored in ``folder``."""
+    out = _stream_dir(spark, "daily_revenue", folder)
+    t = read_shop_tables(spark, folder)
+    feeds.run_to_end(feeds.start_daily_revenue(
+        spark, table_path(folder, "shop_order_items") + "*", t.orders, out))
+    return feeds.read_daily_revenue(spark, out)
+
+
+def status_changes_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes per UTC day and status, streamed from the change feed in ``folder``."""
+    out = _stream_dir(spark, "status_changes", folder)
+    feeds.run_to_end(feeds.start_status_changes_daily(
+        spark, table_path(folder, UPDATES_TABLE[0]) + "*", out))
+    return feeds.read_status_changes_daily(spark, out)
+
+
+def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest status per order, streamed from the change feed in ``folder``."""
+    out = _stream_dir(spark, "order_status", folder)
+    feeds.run_to_end(feeds.start_order_status(
+        spark, table_path(folder, UPDATES_TABLE[0]) + "*", out))
+    return feeds.read_order_status(spark, out)
