@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import mean_half_up
+from shoplens.functions.money import mean_half_up, money
 from shoplens.sources.tables import ShopTables
 
 VALID_STATUSES = ["completed", "returned", "cancelled"]
@@ -200,3 +200,24 @@ def line_price_audit(t: ShopTables) -> DataFrame:
         F.count(F.when(F.col("unit_price") > F.col("list_price"), 1)).alias("above_list_lines"),
         mean_half_up(F.sum("unit_price"), F.count("unit_price")).alias("mean_unit_price"),
     ).select("product_id", "list_price", "lines", "discounted_lines", "above_list_lines", "mean_unit_price")
+
+
+def dataset_profile(t: ShopTables) -> DataFrame:
+    """One row over all statuses: line revenue, true mean order value, order date range.
+
+    Every line counts, orphans and repeats included.  The order mean is over
+    the order ids found in the lines, each order's total being its non-null
+    subtotals (0 when all are null).  Both inputs reduce to a single row
+    before they are paired.
+    """
+    per_order = t.order_items.groupBy("order_id").agg(F.sum("subtotal").alias("_total"))
+    lines = per_order.agg(
+        F.sum("_total").alias("_rev"),
+        F.sum(F.coalesce(F.col("_total"), F.lit(0))).alias("_sum"),
+        F.count(F.lit(1)).alias("_orders"))
+    dates = t.orders.agg(F.min("order_date").alias("min_order_date"),
+                         F.max("order_date").alias("max_order_date"))
+    return lines.crossJoin(dates).select(
+        money(F.col("_rev")).alias("total_revenue"),
+        mean_half_up(F.col("_sum"), F.col("_orders")).alias("avg_order_value"),
+        "min_order_date", "max_order_date")

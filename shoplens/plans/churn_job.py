@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import churn, features
-from shoplens.session import output_path, shared_dir
+from shoplens.session import shared_dir
 from shoplens.sources.sinks import replace_parquet
 from shoplens.sources.tables import read_shop_tables
 
@@ -95,6 +95,3 @@ def run(spark: SparkSession, folder: str, out_dir: str, as_of: dt.date = AS_OF,
     return out
 
 
-def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The churn job over ``folder``; returns the published predictions table."""
-    return run(spark, folder, output_path(spark, "churn"))["predictions"]

@@ -15,13 +15,23 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import (churn, customers, dashboard, features, models, products,
                                 quality, sales, trends)
-from shoplens.plans import churn_job
+from shoplens.plans import churn_job, load, models_job, quality_job, status_merge
 from shoplens.session import output_path
 from shoplens.streaming import feeds
 from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
                                      read_shop_tables, table_path)
 
 
+def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Output folder of ``job`` for the tables in ``folder``, under the shared folder."""
+    tag = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(folder))
+    return output_path(spark, job, tag)
+
+
+def _stream_dir(spark: SparkSession, job: str, folder: str) -> str:
+    return _job_dir(spark, os.path.join("streams", job), folder)
+
+
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_overview(read_shop_tables(spark, folder))
 
@@ -155,26 +165,35 @@ def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
-    return churn_job.churn_model_run(spark, folder)
+    """The whole churn job; returns the published predictions table."""
+    return churn_job.run(spark, folder, _job_dir(spark, "churn", folder))["predictions"]
 
 
 # Data quality -----------------------------------------------------------------
 
 def order_items_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines that break a load rule, with their reasons."""
-    return quality.order_items_quarantine(read_shop_tables(spark, folder))[1]
+    """Store clean and quarantined order lines; return the quarantine table."""
+    good, bad = quality.order_items_quarantine(read_shop_tables(spark, folder))
+    return quality_job.write_split(good, bad, _job_dir(spark, "quality", folder), "order_items")[1]
 
 
 def orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.orders_quarantine(read_shop_tables(spark, folder))[1]
+    """Store passing orders (status normalised) and failures; return the failures."""
+    good, bad = quality.orders_quarantine(read_shop_tables(spark, folder))
+    return quality_job.write_split(good, bad, _job_dir(spark, "quality", folder), "orders")[1]
 
 
 def customers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customers_quarantine(read_shop_tables(spark, folder).customers)[1]
+    """Store passing and failing customer records; return the failures."""
+    good, bad = quality.customers_quarantine(read_shop_tables(spark, folder).customers)
+    return quality_job.write_split(good, bad, _job_dir(spark, "quality", folder), "customers")[1]
 
 
 def order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dedup_order_items(read_shop_tables(spark, folder).order_items)
+    """Store the deduplicated order lines; return them read back."""
+    path = os.path.join(_job_dir(spark, "quality", folder), "order_items_dedup")
+    stored, _removed = quality_job.write_deduplicated_lines(read_shop_tables(spark, folder).order_items, path)
+    return stored
 
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,6 +208,10 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_null_profile(tables)
 
 
+def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dataset_profile(read_shop_tables(spark, folder))
+
+
 def line_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_price_audit(read_shop_tables(spark, folder))
 
@@ -313,9 +336,6 @@ def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming jobs, run to the end of the stored input ---------------------------------
 
-def _stream_dir(spark: SparkSession, job: str, folder: str) -> str:
-    tag = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(folder))
-    return output_path(spark, "streams", job, tag)
 
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,3 +361,40 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     feeds.run_to_end(feeds.start_order_status(
         spark, table_path(folder, UPDATES_TABLE[0]) + "*", out))
     return feeds.read_order_status(spark, out)
+
+
+# Loading, export, models and refresh jobs ----------------------------------------------
+
+def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the four extracts in ``folder`` into base tables under the shared folder."""
+    return load.load_shop_tables(spark, folder, _job_dir(spark, "base_tables", folder))
+
+
+def export_shop_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the four shop tables as headered CSV folders and verify the read-back."""
+    return load.export_shop_csv(spark, load.stored_tables(spark, folder),
+                                _job_dir(spark, "csv_export", folder))
+
+
+def build_analytics_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging views and store the monthly mart; return the stored mart."""
+    return models_job.build_analytics_models(
+        spark, folder, os.path.join(_job_dir(spark, "models", folder), "mart_revenue_summary"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh every dashboard dataset; return the stored headline row."""
+    mart = build_analytics_models(spark, folder)
+    root = _job_dir(spark, "dashboard", folder)
+    predictions = churn_job.run(spark, folder, os.path.join(root, "churn"))["predictions"]
+    return models_job.dashboard_refresh(spark, folder, mart, predictions,
+                                        os.path.join(root, "datasets"))["dash_kpis"]
+
+
+def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the orders into a table and merge the change feed into it in place."""
+    root = _job_dir(spark, "status_upsert", folder)
+    orders_path, unknown_path = status_merge.status_upsert_paths(root)
+    read_shop_tables(spark, folder).orders.write.mode("overwrite").parquet(orders_path)
+    return status_merge.apply_status_feed(spark, orders_path, read_order_updates(spark, folder),
+                                          unknown_path)

@@ -48,7 +48,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite")
        .option("header", True)
-       .option("nullValue", None)
        .option("emptyValue", '""')
        .option("quoteAll", False)
        .option("escapeQuotes", True)
