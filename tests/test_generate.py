@@ -1,0 +1,37 @@
+"""Generated tables keep their domains and keys under any partitioning."""
+
+from pyspark.sql import functions as F
+
+from shoplens.sources import generate
+
+
+def test_generated_tables_hold_their_domains(spark):
+    t = generate.gen_shop_tables(spark, scale=0.5)
+    c, p, o, i = t["customers"], t["products"], t["orders"], t["order_items"]
+    assert c.count() == c.select("customer_id").distinct().count() == 500
+    assert p.count() == 42 and p.select("category").distinct().count() == 6
+    assert o.count() == 2500
+    assert c.where(~F.col("country").isin([x for x, _ in generate.COUNTRIES])).count() == 0
+    assert c.where((F.col("age") < 18) | (F.col("age") > 64)).count() == 0
+    assert o.where((F.col("customer_id") < 1) | (F.col("customer_id") > 500)).count() == 0
+    assert o.where((F.col("order_date") < "2023-01-01") | (F.col("order_date") > "2024-12-31")).count() == 0
+    assert p.where((F.col("cost") < F.col("price") * 0.39) | (F.col("cost") > F.col("price") * 0.71)).count() == 0
+    per_order = i.groupBy("order_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d"))
+    assert per_order.where((F.col("n") != F.col("d")) | (F.col("n") > 4)).count() == 0
+    assert i.select("item_id").distinct().count() == i.count()
+    assert i.where(F.col("subtotal") != F.col("quantity") * F.col("unit_price")).count() == 0
+    share = o.where(F.col("status") == "completed").count() / o.count()
+    assert 0.55 < share < 0.65
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = generate.gen_orders(spark, 3000, partitions=2)
+    b = generate.gen_orders(spark, 3000, partitions=11)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    p = generate.gen_products(spark)
+    la = generate.gen_order_items(a, p, 42).collect()
+    lb = generate.gen_order_items(b, p, 42).collect()
+    assert sorted(map(tuple, la)) == sorted(map(tuple, lb))
+    ca = generate.gen_customers(spark, 700, partitions=3).collect()
+    cb = generate.gen_customers(spark, 700, partitions=5).collect()
+    assert sorted(map(tuple, ca)) == sorted(map(tuple, cb))
