@@ -221,3 +221,13 @@ def dataset_profile(t: ShopTables) -> DataFrame:
         money(F.col("_rev")).alias("total_revenue"),
         mean_half_up(F.col("_sum"), F.col("_orders")).alias("avg_order_value"),
         "min_order_date", "max_order_date")
+
+
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` per table, one global count each, stacked."""
+    parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
