@@ -164,6 +164,18 @@ def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return churn.feature_importance(spark, churn_job.fit_churn(spark, folder).model)
 
 
+def churn_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Classification report of the trained forest on its own hold-out buyers."""
+    scored = churn_job.scored_buyers(churn_job.fit_churn(spark, folder))
+    return churn.classification_report(scored.where(F.col("split") == "test"))
+
+
+def churn_holdout_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of the trained forest on its own hold-out buyers."""
+    scored = churn_job.scored_buyers(churn_job.fit_churn(spark, folder))
+    return churn.roc_auc(scored.where(F.col("split") == "test"))
+
+
 def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole churn job; returns the published predictions table."""
     return churn_job.run(spark, folder, _job_dir(spark, "churn", folder))["predictions"]

@@ -78,3 +78,13 @@ def test_model_run_publishes_every_buyer(spark, sf0001):
     assert out["report"].count() == 5
     assert out["importance"].count() == 8
     assert out["high_risk"].where(F.col("churn_probability") <= 0.7).count() == 0
+
+
+def test_holdout_evaluation_reports(spark, sf001):
+    report = {r["label"]: r for r in reports.churn_holdout_report(spark, sf001).collect()}
+    assert set(report) == {"Active", "Churned", "accuracy", "macro avg", "weighted avg"}
+    test_rows = reports.score_customers(spark, sf001).where(F.col("split") == "test").count()
+    assert report["accuracy"]["support"] == test_rows
+    assert report["Active"]["support"] + report["Churned"]["support"] == test_rows
+    auc = reports.churn_holdout_roc_auc(spark, sf001).first()
+    assert auc["positives"] + auc["negatives"] == test_rows and auc["roc_auc"] > 0.6
