@@ -24,6 +24,9 @@ from shoplens.operators.features import FEATURES
 
 MISSING_SENTINEL = -1.0
 TRAIN_PARTITIONS = 16
+# Memory for one pass of split statistics: more nodes are split per pass over
+# the data, so a deep forest needs fewer passes.
+TREE_AGGREGATE_MB = 1024
 
 
 def training_frame(vectors: DataFrame) -> DataFrame:
@@ -36,7 +39,9 @@ def train_churn_forest(train: DataFrame, num_trees: int = 100, max_depth: int =
                        seed: int = 42) -> RandomForestClassificationModel:
     """Fit the class-weighted forest on rows with ``features_vec``, ``label``, ``weight``.
 
-    Rows are laid out in a fixed number of partitions sorted by customer id
+    Node ids are cached between passes and checkpointed every ten passes to
+    the shared folder, so a lost executor does not restart the fit.  Rows are
+    laid out in a fixed number of partitions sorted by customer id
     first: MLlib's bootstrap draws depend on partition layout, so a fixed
     layout makes the fit repeatable for a given seed and data.
     """
@@ -46,7 +51,9 @@ def train_churn_forest(train: DataFrame, num_trees: int = 100, max_depth: int =
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol="label",
                                 weightCol="weight", numTrees=num_trees, maxDepth=max_depth,
                                 featureSubsetStrategy="2", impurity="gini",
-                                bootstrap=True, seed=seed)
+                                bootstrap=True, seed=seed,
+                                maxMemoryInMB=TREE_AGGREGATE_MB, cacheNodeIds=True,
+                                checkpointInterval=10)
     return rf.fit(data)
 
 
