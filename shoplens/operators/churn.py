@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import pct_half_up
+from shoplens.functions.ranking import stable_partitions
 from shoplens.operators.features import FEATURES
 
 MISSING_SENTINEL = -1.0
-TRAIN_PARTITIONS = 16
 # Memory for one pass of split statistics: more nodes are split per pass over
 # the data, so a deep forest needs fewer passes.
 TREE_AGGREGATE_MB = 1024
@@ -41,11 +41,11 @@ def train_churn_forest(train: DataFrame, num_trees: int = 100, max_depth: int =
 
     Node ids are cached between passes and checkpointed every ten passes to
     the shared folder, so a lost executor does not restart the fit.  Rows are
-    laid out in a fixed number of partitions sorted by customer id
+    laid out in a number of partitions fixed by the row count, sorted by customer id
     first: MLlib's bootstrap draws depend on partition layout, so a fixed
     layout makes the fit repeatable for a given seed and data.
     """
-    data = (train.repartition(TRAIN_PARTITIONS, "customer_id")
+    data = (train.repartition(stable_partitions(train.count()), "customer_id")
             .sortWithinPartitions("customer_id")
             .select("features_vec", "label", "weight"))
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol="label",
