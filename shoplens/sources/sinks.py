@@ -43,14 +43,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headered CSV files, replacing earlier output.
 
     Nulls become empty fields while empty strings are quoted, so the two stay
-    apart; fields with commas, quotes, line breaks or edge blanks are quoted;
-    dates are ``yyyy-MM-dd`` and money keeps its two decimals.
+    apart; fields with commas, quotes or line breaks are quoted, with inner
+    quotes doubled; blanks at the edges are kept; dates are ``yyyy-MM-dd``
+    and money keeps its two decimals.
     """
     (df.write.mode("overwrite")
        .option("header", True)
        .option("emptyValue", '""')
        .option("quoteAll", False)
        .option("escapeQuotes", True)
+       .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("dateFormat", "yyyy-MM-dd")
@@ -58,14 +60,25 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+# The parser reports an unquoted empty field as this token, which no text
+# value holds, so nulls (empty fields) and empty strings ("") stay apart.
+_NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered CSV folder with a declared schema, failing on malformed rows."""
+    """Read a headered CSV folder with a declared schema, failing on malformed rows.
+
+    An empty field is null and a quoted empty field is the empty string, the
+    convention ``write_csv`` follows.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _NULL_TOKEN)
+            .option("escape", '"')
             .option("emptyValue", "")
             .option("dateFormat", "yyyy-MM-dd")
             .option("encoding", "UTF-8")
