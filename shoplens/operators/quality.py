@@ -100,8 +100,8 @@ def customers_quarantine(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     email = F.col("email")
     parts = F.split(email, "@", -1)
     bad_email = (email.isNull() | (F.size(parts) != 2)
-                 | (F.length(F.element_at(parts, 1)) == 0)
-                 | (F.length(F.element_at(parts, 2)) == 0)
+                 | (F.length(F.try_element_at(parts, F.lit(1))) == 0)
+                 | (F.length(F.try_element_at(parts, F.lit(2))) == 0)
                  | email.contains(" "))
     reasons = _reasons([
         ("null_name", F.col("name").isNull() | (F.length(F.trim(F.col("name"))) == 0)),
