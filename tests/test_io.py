@@ -67,3 +67,11 @@ def test_catalog_table_and_view_are_rebuilt_whole(spark, sf0001, scratch):
     assert again.count() == df.count()
     view = publish_view(df.where(F.col("price") > 100), "expensive_products")
     assert spark.table("expensive_products").count() == view.count()
+
+
+def test_fingerprint_tells_multisets_apart(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k long, v string")
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k long, v string")
+    assert load.multiset_fingerprint(a) == load.multiset_fingerprint(b)
+    assert load.multiset_fingerprint(a) != load.multiset_fingerprint(c)
