@@ -1,5 +1,5 @@
 -- Customer records that break a load rule, with every broken rule in order.
-WITH judged AS (
+WITH flagged AS (
     SELECT customer_id,
            list_filter([
                CASE WHEN name IS NULL OR length(trim(name)) = 0 THEN 'null_name' END,
@@ -14,4 +14,4 @@ WITH judged AS (
            ], lambda r: r IS NOT NULL) AS reasons
     FROM shop_customers
 )
-SELECT customer_id, reasons FROM judged WHERE len(reasons) > 0
+SELECT customer_id, reasons FROM flagged WHERE len(reasons) > 0

@@ -6,7 +6,7 @@ WITH per AS (
            any_value(subtotal) AS subtotal
     FROM shop_order_items
     GROUP BY item_id
-), judged AS (
+), flagged AS (
     SELECT p.item_id, p.order_id, p.copies,
            list_filter([
                CASE WHEN p.copies > 1 THEN 'repeated' END,
@@ -19,4 +19,4 @@ WITH per AS (
            ], lambda r: r IS NOT NULL) AS reasons
     FROM per p
 )
-SELECT item_id, order_id, copies, reasons FROM judged WHERE len(reasons) > 0
+SELECT item_id, order_id, copies, reasons FROM flagged WHERE len(reasons) > 0

@@ -1,5 +1,5 @@
 -- Orders that break a load rule, with every broken rule in order.
-WITH judged AS (
+WITH flagged AS (
     SELECT o.order_id,
            list_filter([
                CASE WHEN o.customer_id IS NULL THEN 'null_customer' END,
@@ -11,4 +11,4 @@ WITH judged AS (
            ], lambda r: r IS NOT NULL) AS reasons
     FROM shop_orders o
 )
-SELECT order_id, reasons FROM judged WHERE len(reasons) > 0
+SELECT order_id, reasons FROM flagged WHERE len(reasons) > 0

@@ -55,9 +55,9 @@ def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
         ("subtotal_mismatch", F.col("subtotal").isNotNull() & F.col("quantity").isNotNull()
          & (F.col("subtotal") != F.col("quantity") * F.col("unit_price"))),
     ])
-    judged = checked.withColumn("reasons", reasons)
-    bad = judged.where(F.size("reasons") > 0).select("item_id", "order_id", "copies", "reasons")
-    good = judged.where(F.size("reasons") == 0).select(*t.order_items.columns)
+    flagged = checked.withColumn("reasons", reasons)
+    bad = flagged.where(F.size("reasons") > 0).select("item_id", "order_id", "copies", "reasons")
+    good = flagged.where(F.size("reasons") == 0).select(*t.order_items.columns)
     return good, bad
 
 
@@ -81,9 +81,9 @@ def orders_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
         ("null_shipping_country", F.col("shipping_country").isNull()),
         ("no_lines", F.col("_has_lines").isNull()),
     ])
-    judged = checked.withColumn("reasons", reasons)
-    bad = judged.where(F.size("reasons") > 0).select("order_id", "reasons")
-    good = (judged.where(F.size("reasons") == 0)
+    flagged = checked.withColumn("reasons", reasons)
+    bad = flagged.where(F.size("reasons") > 0).select("order_id", "reasons")
+    good = (flagged.where(F.size("reasons") == 0)
             .withColumn("status", norm_status).select(*t.orders.columns))
     return good, bad
 
@@ -111,9 +111,9 @@ def customers_quarantine(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("null_signup", F.col("signup_date").isNull()),
         ("bad_age", F.col("age").isNull() | (F.col("age") < 18) | (F.col("age") > 100)),
     ])
-    judged = customers.withColumn("reasons", reasons)
-    bad = judged.where(F.size("reasons") > 0).select("customer_id", "reasons")
-    good = judged.where(F.size("reasons") == 0).select(*customers.columns)
+    flagged = customers.withColumn("reasons", reasons)
+    bad = flagged.where(F.size("reasons") > 0).select("customer_id", "reasons")
+    good = flagged.where(F.size("reasons") == 0).select(*customers.columns)
     return good, bad
 
 
