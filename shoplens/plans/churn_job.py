@@ -59,7 +59,8 @@ def fit_churn(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: in
     key = (id(spark), folder, as_of, days, test, seed)
     if key not in _FITS:
         shared_dir(spark)
-        base = features.churn_base_features(read_shop_tables(spark, folder), as_of, days)
+        base = features.churn_base_features(read_shop_tables(spark, folder), as_of, days) \
+            .checkpoint(eager=True)
         frame = modelling_frame(base, test, seed).checkpoint(eager=True)
         train = features.balanced_class_weights(frame.where(F.col("split") == "train"))
         _FITS[key] = ChurnFit(frame, churn.train_churn_forest(train, seed=seed))

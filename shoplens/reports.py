@@ -125,16 +125,21 @@ def churn_label_summary(spark: SparkSession, folder: str) -> DataFrame:
     return features.churn_label_summary(churn_base_features(spark, folder))
 
 
+def _stored_base_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyer features stored once in the shared folder, for reports that read them repeatedly."""
+    return churn_base_features(spark, folder).checkpoint(eager=True)
+
+
 def churn_category_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return features.churn_category_codes(churn_base_features(spark, folder))
+    return features.churn_category_codes(_stored_base_features(spark, folder))
 
 
 def churn_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return features.churn_feature_vectors(churn_base_features(spark, folder))
+    return features.churn_feature_vectors(_stored_base_features(spark, folder))
 
 
 def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    return (features.stratified_split(churn_base_features(spark, folder))
+    return (features.stratified_split(_stored_base_features(spark, folder))
             .select("customer_id", "churned", "split"))
 
 
