@@ -192,3 +192,20 @@ def churn_rate_by_group(base: DataFrame) -> DataFrame:
             .withColumn("churn_rate_pct", pct_half_up(F.col("churned_buyers"), F.col("buyers")))
             .orderBy(F.asc_nulls_first("segment"), F.asc_nulls_first("country")))
 
+
+
+def calibration_by_decile(scored: DataFrame, deciles: int = 10) -> DataFrame:
+    """Observed churn against predicted probability, per probability decile.
+
+    A score ``p`` falls in bucket ``floor(p * deciles)`` (1.0 in the last).
+    Per bucket: buyers, mean predicted probability, churned buyers and the
+    observed churn rate.  Well-calibrated scores have the two rates close.
+    """
+    p = F.col("churn_probability")
+    return (scored.where(p.isNotNull())
+            .groupBy(F.least(F.floor(p * deciles), F.lit(deciles - 1)).cast("int").alias("decile"))
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.avg(p).alias("mean_probability"),
+                 F.sum("churned").cast("bigint").alias("churned_buyers"))
+            .withColumn("observed_rate", F.col("churned_buyers") / F.col("buyers"))
+            .orderBy("decile"))

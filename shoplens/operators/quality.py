@@ -167,18 +167,19 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table_name, df in tables.items():
         cols = df.columns
-        total = df.agg(F.count(F.lit(1)).alias("total_rows"))
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
             for c in cols])).alias("_kv")).select("_kv.*")
         per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        # Every column's value counts add up to the table's rows: one pass suffices.
         per_col = per_value.groupBy("column_name").agg(
+            F.sum("_n").cast("bigint").alias("total_rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
             F.count("value").cast("bigint").alias("distinct_values"))
         all_cols = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-        parts.append(all_cols.join(per_col, "column_name", "left").crossJoin(total)
+        parts.append(all_cols.join(F.broadcast(per_col), "column_name", "left")
                      .select(F.lit(table_name).alias("table_name"), "column_name",
-                             F.col("total_rows").cast("bigint").alias("total_rows"),
+                             F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
                              F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
                              F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
     out = parts[0]

@@ -181,6 +181,11 @@ def churn_holdout_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return churn.roc_auc(scored.where(F.col("split") == "test"))
 
 
+def churn_calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed churn rate against the forest's probability, per decile, over all buyers."""
+    return churn.calibration_by_decile(churn_job.scored_buyers(churn_job.fit_churn(spark, folder)))
+
+
 def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole churn job; returns the published predictions table."""
     return churn_job.run(spark, folder, _job_dir(spark, "churn", folder))["predictions"]

@@ -88,3 +88,11 @@ def test_holdout_evaluation_reports(spark, sf001):
     assert report["Active"]["support"] + report["Churned"]["support"] == test_rows
     auc = reports.churn_holdout_roc_auc(spark, sf001).first()
     assert auc["positives"] + auc["negatives"] == test_rows and auc["roc_auc"] > 0.6
+
+
+def test_calibration_buckets_cover_every_buyer(spark, sf001):
+    cal = reports.churn_calibration_by_decile(spark, sf001).collect()
+    assert sum(r["buyers"] for r in cal) == reports.churn_base_features(spark, sf001).count()
+    for r in cal:
+        assert r["decile"] / 10 <= r["mean_probability"] <= (r["decile"] + 1) / 10
+        assert 0.0 <= r["observed_rate"] <= 1.0
