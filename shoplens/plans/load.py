@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.sinks import read_csv, replace_parquet, write_csv
+from shoplens.sources.sinks import publish_table, read_csv, replace_parquet, write_csv
 from shoplens.sources.tables import SHOP_TABLES, schema_mismatches, table_path
 
 
@@ -28,14 +28,15 @@ def _read_extract(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def load_shop_tables(spark: SparkSession, source_dir: str, target_dir: str,
-                     fmt: str = "parquet") -> DataFrame:
+                     fmt: str = "parquet", database: str | None = None) -> DataFrame:
     """Replace the four base tables under ``target_dir`` with the extracts in ``source_dir``.
 
     Parquet extracts must carry the declared column names and types; CSV
     extracts must carry the declared header and are parsed with the declared
     schema, failing on any malformed value.  All extracts are checked before
-    the first table is replaced.  Returns ``(table_name, rows_read,
-    rows_loaded)`` per table.
+    the first table is replaced.  With ``database`` each table is also
+    registered in the catalog as ``<database>.<table>`` over its files.
+    Returns ``(table_name, rows_read, rows_loaded)`` per table.
     """
     extracts = {}
     problems = []
@@ -54,9 +55,13 @@ def load_shop_tables(spark: SparkSession, source_dir: str, target_dir: str,
     if problems:
         raise SchemaMismatch("; ".join(problems))
     counts = []
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for logical, data in extracts.items():
         rows_read = data.count()
-        loaded = replace_parquet(data, os.path.join(target_dir, logical))
+        path = os.path.join(target_dir, logical)
+        loaded = (publish_table(data, f"{database}.{logical}", path) if database
+                  else replace_parquet(data, path))
         counts.append((logical, rows_read, loaded.count()))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_loaded bigint")
 

@@ -75,3 +75,9 @@ def test_fingerprint_tells_multisets_apart(spark):
     c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k long, v string")
     assert load.multiset_fingerprint(a) == load.multiset_fingerprint(b)
     assert load.multiset_fingerprint(a) != load.multiset_fingerprint(c)
+
+
+def test_load_into_catalog_database(spark, sf0001, scratch):
+    counts = load.load_shop_tables(spark, sf0001, os.path.join(scratch, "base"), database="shop_test")
+    for r in counts.collect():
+        assert spark.table(f"shop_test.{r.table_name}").count() == r.rows_read == r.rows_loaded
