@@ -114,20 +114,36 @@ def revenue_rollup_cube(t: ShopTables) -> DataFrame:
     """Completed revenue and orders for every grouping of country, segment, category.
 
     ``rolled_up`` is a bitmask: 4 when country is totalled over, 2 for
-    segment, 1 for category.  Lines are first summed per (order, category),
-    then orders are attached to their customer's country and segment.
+    segment, 1 for category.  A stored null with its bit clear is a real
+    group.
+
+    Distinct order counts become plain counts: an order has one customer, so
+    one (country, segment), and the leaf rows are unique per (order,
+    category).  Sets that keep the category count leaf rows; sets that total
+    over it count order rows.  Every aggregate is then additive and combines
+    map-side, instead of expanding order-level rows eight times for a
+    distinct count.
     """
     p = t.products.select("product_id", "category")
     done = t.orders.where(F.col("status") == "completed").select("order_id", "customer_id")
     per_order_cat = (t.order_items.join(done, "order_id").join(p, "product_id")
                      .groupBy("order_id", "customer_id", "category")
                      .agg(F.sum("subtotal").alias("revenue")))
-    j = per_order_cat.join(t.customers.select("customer_id", "country", "segment"), "customer_id")
-    return (j.cube("country", "segment", "category")
-            .agg(F.grouping_id().cast("int").alias("rolled_up"),
-                 money(F.sum("revenue")).alias("revenue"),
-                 F.countDistinct("order_id").alias("orders"))
-            .select("country", "segment", "category", "rolled_up", "revenue", "orders"))
+    leaf = per_order_cat.join(t.customers.select("customer_id", "country", "segment"), "customer_id")
+    with_category = (leaf.groupingSets([["country", "segment", "category"], ["country", "category"],
+                                        ["segment", "category"], ["category"]],
+                                       "country", "segment", "category")
+                     .agg(F.grouping_id().cast("int").alias("rolled_up"),
+                          F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("orders")))
+    per_order = leaf.groupBy("order_id", "country", "segment").agg(F.sum("revenue").alias("revenue"))
+    without_category = (per_order.groupingSets([["country", "segment"], ["country"], ["segment"], []],
+                                               "country", "segment")
+                        .agg((F.grouping_id() * 2 + 1).cast("int").alias("rolled_up"),
+                             F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("orders"))
+                        .withColumn("category", F.lit(None).cast("string")))
+    return (with_category.unionByName(without_category)
+            .select("country", "segment", "category", "rolled_up",
+                    money(F.col("_rev")).alias("revenue"), F.col("orders").cast("bigint").alias("orders")))
 
 
 def status_mix_by_country(orders: DataFrame) -> DataFrame:
