@@ -19,6 +19,7 @@ from shoplens.sources.tables import (CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDER
     (5, 5, {0: 1, 1: 1}),   # exact shares of 1.0 each, nothing left to hand out
     (1, 0, {0: 1}),         # a single buyer still yields ceil(0.2) = 1 test row
     (4, 1, {0: 1, 1: 0}),   # ceil(0.2*5)=1; shares 0.8 and 0.2 give it to class 0
+    (1, 1, {0: 1, 1: 0}),   # ceil(0.4)=1; equal remainders of 0.5: the lower label wins the tie
 ])
 def test_split_quotas_on_tiny_classes(spark, n_active, n_churned, expected):
     rows = [(i, 0) for i in range(n_active)] + [(100 + i, 1) for i in range(n_churned)]
