@@ -244,6 +244,10 @@ def category_profitability(spark: SparkSession, folder: str) -> DataFrame:
     return products.category_profitability(read_shop_tables(spark, folder))
 
 
+def category_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return products.category_margin_monthly(read_shop_tables(spark, folder))
+
+
 def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return products.return_rate_by_product(read_shop_tables(spark, folder))
 
