@@ -83,11 +83,13 @@ def with_category_codes(base: DataFrame) -> DataFrame:
     """Adds ``segment_encoded`` and ``country_encoded`` (null for a null value).
 
     Codes are fitted on all rows given, and the model treats them as numbers.
+    The code tables hold one row per label value; Spark's size check
+    broadcasts them when small, without a hint.
     """
     seg = fit_ordinal_codes(base, "segment", "segment_encoded")
     cty = fit_ordinal_codes(base, "country", "country_encoded")
-    return (base.join(F.broadcast(seg), "segment", "left")
-                .join(F.broadcast(cty), "country", "left"))
+    return (base.join(seg, "segment", "left")
+                .join(cty, "country", "left"))
 
 
 def churn_category_codes(base: DataFrame) -> DataFrame:
