@@ -73,7 +73,7 @@ def fit_ordinal_codes(df: DataFrame, column: str, code_name: str) -> DataFrame:
 
     Strings sort by Unicode code point (Spark compares UTF-8 bytes), so upper
     case comes before lower case and ``'Jordan'`` before ``'Jordan '``.  The
-    result has one row per label value, a small table that is broadcast back.
+    result has one row per label value.
     """
     values = df.where(F.col(column).isNotNull()).select(column).distinct()
     return values.withColumn(code_name, (F.row_number().over(Window.orderBy(column)) - 1).cast("int"))
