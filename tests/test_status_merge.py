@@ -1,6 +1,5 @@
 """Merging the status feed into the orders table in place is idempotent."""
 
-
 from pyspark.sql import functions as F
 
 from shoplens.plans import status_merge
