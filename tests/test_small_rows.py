@@ -64,3 +64,17 @@ def test_kmeans_on_built_points_with_a_constant_feature(spark):
     assert all(len(v) == 1 for v in groups.values()) and groups[True] != groups[False]
     z = np.array([[r.recency_z, r.frequency_z, r.monetary_z] for r in out])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
+
+
+def test_global_positions_match_a_plain_sort(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.functions.ranking import with_global_position
+
+    # A third of the rows share one sort value, so ties span partitions.
+    rows = [(i, 0 if i % 3 == 0 else (i * 7919) % 101, None if i % 17 == 0 else i % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, k int, j int").repartition(7)
+    order = [F.asc("k"), F.desc_nulls_first("j"), F.asc("id")]
+    got = {r.id: r.position for r in with_global_position(df, order, "position", "n").collect()}
+    expected = sorted(rows, key=lambda r: (r[1], 0 if r[2] is None else 1, -(r[2] or 0), r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
