@@ -25,13 +25,26 @@ SCALE_CONFIGS = {
 }
 
 
+def shuffle_partitions_for(largest_shuffle_bytes: int, target_bytes: int = 128 << 20) -> int:
+    """Initial shuffle partitions so the largest shuffle splits into ~``target_bytes`` pieces.
+
+    Adaptive execution only merges partitions, never splits them (except
+    skewed join sides), so the starting count must fit the largest shuffle;
+    small shuffles are then coalesced down at run time.
+    """
+    return max(8, -(-largest_shuffle_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the scale settings above.
 
-    ``master`` is left to ``spark-submit`` when ``None``.  The Spark UI is
-    turned off: batch jobs report through their outputs and event logs.
+    ``master`` is left to ``spark-submit`` when ``None``.  Pass
+    ``shuffle_partitions`` (see ``shuffle_partitions_for``) on large data:
+    Spark's default of 200 would make each partition of a 50 TB shuffle
+    hundreds of gigabytes.  The Spark UI is turned off: batch jobs report
+    through their outputs and event logs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
