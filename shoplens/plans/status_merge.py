@@ -65,3 +65,17 @@ def apply_status_feed(spark: SparkSession, orders_path: str, updates: DataFrame,
 
 def status_upsert_paths(root: str) -> tuple[str, str]:
     return os.path.join(root, "orders"), os.path.join(root, "unknown_order_events")
+
+
+def status_feed_discrepancies(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Orders per (stored status, latest feed status), flagging disagreements.
+
+    Only orders with at least one non-null feed event count.  The stored
+    status is compared after trimming and lower-casing, as the feed is.
+    """
+    latest = latest_events(updates)
+    j = orders.select("order_id", "status").join(latest, "order_id")
+    return (j.groupBy(F.col("status").alias("stored_status"), F.col("_new_status").alias("feed_status"))
+            .agg(F.count(F.lit(1)).alias("orders"))
+            .withColumn("agrees", F.coalesce(F.lower(F.trim(F.col("stored_status"))) == F.col("feed_status"),
+                                             F.lit(False))))

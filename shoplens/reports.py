@@ -310,6 +310,15 @@ def first_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
     return customers.first_purchase_lag(read_shop_tables(spark, folder))
 
 
+def repeat_purchase_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_rate_by_segment(read_shop_tables(spark, folder))
+
+
+def status_feed_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    return status_merge.status_feed_discrepancies(read_shop_tables(spark, folder).orders,
+                                                  read_order_updates(spark, folder))
+
+
 def shipping_home_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return customers.shipping_home_mismatch(read_shop_tables(spark, folder))
 
