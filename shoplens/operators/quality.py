@@ -24,9 +24,15 @@ def _reasons(rules: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
 
 
-def _known(ids: DataFrame, column: str, flag: str) -> DataFrame:
-    return ids.select(F.col(column)).where(F.col(column).isNotNull()).distinct() \
-              .withColumn(flag, F.lit(True))
+def _known(ids: DataFrame, column: str, flag: str, unique: bool = False) -> DataFrame:
+    """Non-null values of ``column`` with a marker, for existence checks by left join.
+
+    ``unique`` skips the deduplication (and its shuffle) for the id columns
+    that hold each value at most once: customer, product and order ids of
+    their own tables.
+    """
+    keys = ids.select(F.col(column)).where(F.col(column).isNotNull())
+    return (keys if unique else keys.distinct()).withColumn(flag, F.lit(True))
 
 
 def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
@@ -43,8 +49,9 @@ def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("copies"),
         *[F.first(c).alias(c) for c in ("order_id", "product_id", "quantity", "unit_price", "subtotal")]))
     checked = (per_item
-               .join(_known(t.orders, "order_id", "_order_known"), "order_id", "left")
-               .join(F.broadcast(_known(t.products, "product_id", "_product_known")), "product_id", "left"))
+               .join(_known(t.orders, "order_id", "_order_known", unique=True), "order_id", "left")
+               .join(F.broadcast(_known(t.products, "product_id", "_product_known", unique=True)),
+                     "product_id", "left"))
     reasons = _reasons([
         ("repeated", F.col("copies") > 1),
         ("unknown_order", F.col("_order_known").isNull()),
@@ -71,7 +78,7 @@ def orders_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     norm_status = F.lower(F.trim(F.col("status")))
     with_lines = _known(t.order_items, "order_id", "_has_lines")
     checked = (t.orders
-               .join(_known(t.customers, "customer_id", "_customer_known"), "customer_id", "left")
+               .join(_known(t.customers, "customer_id", "_customer_known", unique=True), "customer_id", "left")
                .join(with_lines, "order_id", "left"))
     reasons = _reasons([
         ("null_customer", F.col("customer_id").isNull()),
@@ -140,8 +147,9 @@ def referential_integrity_report(t: ShopTables, order_updates: DataFrame) -> Dat
     parts = []
     for name, src, col, target, tcol in links:
         per_id = src.groupBy(F.col(col).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+        # Targets are id columns of their own tables: each value at most once.
         known = target.select(F.col(tcol).alias("_id")).where(F.col("_id").isNotNull()) \
-                      .distinct().withColumn("_known", F.lit(True))
+                      .withColumn("_known", F.lit(True))
         j = per_id.join(known, "_id", "left")
         dangling = F.col("_id").isNotNull() & F.col("_known").isNull()
         parts.append(j.agg(
