@@ -26,15 +26,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, name: str, path: str | None = None,
+                  bucket_by: str | None = None, buckets: int = 0) -> DataFrame:
     """Store a model as a catalog table, fully rebuilt on each run.
 
     With ``path`` the table's files live there (an external table in a shared
-    folder); otherwise in the session's warehouse.
+    folder); otherwise in the session's warehouse.  With ``bucket_by`` the
+    rows are hash-bucketed and sorted on that column, so later joins and
+    aggregations on it read the buckets in place instead of shuffling.
     """
     writer = df.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
+    if bucket_by and buckets > 0:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 

@@ -95,6 +95,11 @@ def read_shop_tables(spark: SparkSession, folder: str) -> ShopTables:
     return ShopTables(**{name: read_table(spark, folder, name) for name in SHOP_TABLES})
 
 
+def read_catalog_tables(spark: SparkSession, database: str) -> ShopTables:
+    """The four shop tables registered in a catalog ``database`` (possibly bucketed)."""
+    return ShopTables(**{name: spark.table(f"{database}.{name}") for name in SHOP_TABLES})
+
+
 def read_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Read the order-status change feed stored as Parquet under ``folder``."""
     stored, schema = UPDATES_TABLE

@@ -81,3 +81,28 @@ def test_load_into_catalog_database(spark, sf0001, scratch):
     counts = load.load_shop_tables(spark, sf0001, os.path.join(scratch, "base"), database="shop_test")
     for r in counts.collect():
         assert spark.table(f"shop_test.{r.table_name}").count() == r.rows_read == r.rows_loaded
+
+
+def test_bucketed_catalog_tables_give_the_same_reports_without_shuffling_lines(spark, sf0001, scratch):
+    import contextlib
+    import io as _io
+
+    from shoplens.operators import sales
+    from shoplens.sources.tables import read_catalog_tables, read_shop_tables
+
+    load.load_shop_tables(spark, sf0001, os.path.join(scratch, "base"), database="shop_bucketed", buckets=8)
+    bucketed = read_catalog_tables(spark, "shop_bucketed")
+    for report in (sales.sales_overview, sales.category_sales, sales.top_customers):
+        assert sorted(map(tuple, report(bucketed).collect())) == \
+            sorted(map(tuple, report(read_shop_tables(spark, sf0001)).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = _io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            sales.sales_overview(bucketed).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = buf.getvalue()
+    assert "Bucketed: true" in plan
+    assert "Exchange hashpartitioning(order_id" not in plan
