@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.session import shared_dir
 
+REWRITE_ATTEMPTS = 3
+
 
 def latest_events(updates: DataFrame) -> DataFrame:
     """Per order id: latest normalised status and its instant."""
@@ -50,16 +52,23 @@ def apply_status_feed(spark: SparkSession, orders_path: str, updates: DataFrame,
     """Merge the feed into the Parquet orders table at ``orders_path``, in place.
 
     The merged rows are checkpointed to the shared folder first, so the
-    rewrite of ``orders_path`` never reads the files it replaces, and a lost
-    executor restarts from the checkpoint rather than from half-written
-    files.  Events for unknown orders are set aside at ``unknown_path``.
+    rewrite of ``orders_path`` never reads the files it replaces.  A rewrite
+    that fails part-way (lost executors beyond Spark's task retries) is
+    repeated from that checkpoint, never from the half-written table.  Events
+    for unknown orders are set aside at ``unknown_path``.
     """
     shared_dir(spark)
     orders = spark.read.parquet(orders_path)
     merged, unknown = merge_status_feed(orders, updates)
     unknown.write.mode("overwrite").parquet(unknown_path)
     frozen = merged.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(orders_path)
+    for attempt in range(1, REWRITE_ATTEMPTS + 1):
+        try:
+            frozen.write.mode("overwrite").parquet(orders_path)
+            break
+        except Exception:
+            if attempt == REWRITE_ATTEMPTS:
+                raise
     return spark.read.parquet(orders_path)
 
 
