@@ -96,3 +96,33 @@ def test_calibration_buckets_cover_every_buyer(spark, sf001):
     for r in cal:
         assert r["decile"] / 10 <= r["mean_probability"] <= (r["decile"] + 1) / 10
         assert 0.0 <= r["observed_rate"] <= 1.0
+
+
+def _planted(spark, shuffle_labels):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(1200):
+        x = [rng.random() for _ in range(8)]
+        label = 1.0 if x[4] + 0.1 * rng.random() > 0.55 else 0.0
+        rows.append((i, x, label))
+    if shuffle_labels:
+        labels = [r[2] for r in rows]
+        rng.shuffle(labels)
+        rows = [(r[0], r[1], lab) for r, lab in zip(rows, labels)]
+    df = spark.createDataFrame(rows, "customer_id long, features array<double>, label double")
+    return df.withColumn("churned", F.col("label").cast("int"))
+
+
+def test_forest_recovers_a_planted_signal_and_not_noise(spark):
+    # Made-up feature rows: the label follows the fifth feature, or is shuffled.
+    for shuffled, lo, hi in ((False, 0.9, 1.0), (True, 0.35, 0.65)):
+        frame = churn.training_frame(features.stratified_split(_planted(spark, shuffled)))
+        train = features.balanced_class_weights(frame.where(F.col("split") == "train"))
+        model = churn.train_churn_forest(train, num_trees=30, max_depth=5)
+        test = churn.score(model, frame.where(F.col("split") == "test"))
+        auc = churn.roc_auc(test).first()["roc_auc"]
+        assert lo <= auc <= hi, (shuffled, auc)
+        if not shuffled:
+            importance = model.featureImportances.toArray()
+            assert importance.argmax() == 4
