@@ -45,11 +45,15 @@ def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     discount, not a fault.  Repeated item ids always carry identical rows, so
     one row per item id represents them all.
     """
-    per_item = (t.order_items.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ("order_id", "product_id", "quantity", "unit_price", "subtotal")]))
-    checked = (per_item
+    # Copies of an item id are identical rows, so they share their order id:
+    # grouping by (order_id, item_id) right after the join on order_id reuses
+    # that join's partitioning, and the lines are shuffled once.
+    checked = (t.order_items
                .join(_known(t.orders, "order_id", "_order_known", unique=True), "order_id", "left")
+               .groupBy("order_id", "item_id").agg(
+                   F.count(F.lit(1)).alias("copies"),
+                   F.first("_order_known").alias("_order_known"),
+                   *[F.first(c).alias(c) for c in ("product_id", "quantity", "unit_price", "subtotal")])
                .join(F.broadcast(_known(t.products, "product_id", "_product_known", unique=True)),
                      "product_id", "left"))
     reasons = _reasons([
