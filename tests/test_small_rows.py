@@ -78,3 +78,24 @@ def test_global_positions_match_a_plain_sort(spark):
     got = {r.id: r.position for r in with_global_position(df, order, "position", "n").collect()}
     expected = sorted(rows, key=lambda r: (r[1], 0 if r[2] is None else 1, -(r[2] or 0), r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
+
+
+@pytest.mark.parametrize("months,expected", [
+    ([], None),
+    ([("2024-03", "100.00")], ("2024-04", 100.0, 0.0, 1)),
+    ([("2024-01", "100.00"), ("2024-02", "110.00"), ("2024-04", "130.00"), (None, "5.00")],
+     # Months are numbered by row (t = 0, 1, 2), so the gap is not a zero month:
+     # slope 15, intercept 113.33 - 15, forecast at t = 3 is 143.33.
+     ("2024-05", 430 / 3, 15.0, 3)),
+])
+def test_forecast_edges(spark, months, expected):
+    from shoplens.operators import trends
+    rows = [(m, D(r)) for m, r in months]
+    mart = spark.createDataFrame(rows, "month string, revenue decimal(18,2)")
+    out = trends.revenue_forecast_next_month(mart).collect()
+    if expected is None:
+        assert out == []
+    else:
+        r = out[0]
+        assert (r.forecast_month, r.months_used) == (expected[0], expected[3])
+        assert abs(r.forecast_revenue - expected[1]) < 1e-9 and abs(r.slope_per_month - expected[2]) < 1e-9
