@@ -118,28 +118,36 @@ def revenue_rollup_cube(t: ShopTables) -> DataFrame:
     group.
 
     Distinct order counts become plain counts: an order has one customer, so
-    one (country, segment), and the leaf rows are unique per (order,
-    category).  Sets that keep the category count leaf rows; sets that total
-    over it count order rows.  Every aggregate is then additive and combines
-    map-side, instead of expanding order-level rows eight times for a
-    distinct count.
+    one (country, segment), and an (order, category) pair is one leaf.  Sets
+    that keep the category count leaves; sets that total over it count
+    orders.  Both are rolled up to customer grain (per customer and
+    category, and per customer) before ``customers`` is joined, so shared
+    accounts with a large share of all orders meet that join as a handful of
+    rows, and every aggregate combines map-side.
     """
     p = t.products.select("product_id", "category")
     done = t.orders.where(F.col("status") == "completed").select("order_id", "customer_id")
     per_order_cat = (t.order_items.join(done, "order_id").join(p, "product_id")
                      .groupBy("order_id", "customer_id", "category")
                      .agg(F.sum("subtotal").alias("revenue")))
-    leaf = per_order_cat.join(t.customers.select("customer_id", "country", "segment"), "customer_id")
-    with_category = (leaf.groupingSets([["country", "segment", "category"], ["country", "category"],
-                                        ["segment", "category"], ["category"]],
-                                       "country", "segment", "category")
+    profile = t.customers.select("customer_id", "country", "segment")
+    per_customer_cat = (per_order_cat.groupBy("customer_id", "category")
+                        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+                        .join(profile, "customer_id"))
+    per_customer = (per_order_cat.groupBy("order_id", "customer_id").agg(F.sum("revenue").alias("revenue"))
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+                    .join(profile, "customer_id"))
+    with_category = (per_customer_cat.groupingSets(
+                         [["country", "segment", "category"], ["country", "category"],
+                          ["segment", "category"], ["category"]],
+                         "country", "segment", "category")
                      .agg(F.grouping_id().cast("int").alias("rolled_up"),
-                          F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("orders")))
-    per_order = leaf.groupBy("order_id", "country", "segment").agg(F.sum("revenue").alias("revenue"))
-    without_category = (per_order.groupingSets([["country", "segment"], ["country"], ["segment"], []],
-                                               "country", "segment")
+                          F.sum("revenue").alias("_rev"), F.sum("orders").alias("orders")))
+    without_category = (per_customer.groupingSets([["country", "segment"], ["country"], ["segment"], []],
+                                                  "country", "segment")
                         .agg((F.grouping_id() * 2 + 1).cast("int").alias("rolled_up"),
-                             F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("orders"))
+                             F.sum("revenue").alias("_rev"), F.sum("orders").alias("orders"))
                         .withColumn("category", F.lit(None).cast("string")))
     return (with_category.unionByName(without_category)
             .select("country", "segment", "category", "rolled_up",
