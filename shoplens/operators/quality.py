@@ -81,12 +81,17 @@ def orders_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     """
     norm_status = F.lower(F.trim(F.col("status")))
     with_lines = _known(t.order_items, "order_id", "_has_lines")
+    # Dangling customer ids are found among the distinct ids first (shared
+    # accounts collapse map-side); orders then meet only that set, which
+    # adaptive execution broadcasts when it is small.
+    dangling = (_known(t.orders, "customer_id", "_unknown_customer")
+                .join(t.customers.select("customer_id"), "customer_id", "left_anti"))
     checked = (t.orders
-               .join(_known(t.customers, "customer_id", "_customer_known", unique=True), "customer_id", "left")
+               .join(dangling, "customer_id", "left")
                .join(with_lines, "order_id", "left"))
     reasons = _reasons([
         ("null_customer", F.col("customer_id").isNull()),
-        ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_customer_known").isNull()),
+        ("unknown_customer", F.col("_unknown_customer").isNotNull()),
         ("null_date", F.col("order_date").isNull()),
         ("bad_status", F.col("status").isNull() | ~norm_status.isin(*VALID_STATUSES)),
         ("null_shipping_country", F.col("shipping_country").isNull()),
