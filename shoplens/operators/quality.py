@@ -2,10 +2,12 @@
 
 Each quarantine returns the failing rows with the names of every rule they
 break, in a fixed rule order, and the passing rows for the clean table.
-Existence checks against other tables are joins on deduplicated keys, so a
-key repeated many times on the checked side (a shared account, a hot
-product) is matched once per distinct value, never row by row across a
-skewed shuffle.
+Existence checks reduce a repeating key to its distinct values before the
+lookup (customer ids of orders, order ids of lines), so a shared account is
+looked up once; the orders then meet only the dangling ids.  Lines are
+checked against the bounded catalog by broadcast, so the hot product causes
+no skewed shuffle, and against orders on ``order_id``, which repeats only a
+few times per order.
 """
 
 from __future__ import annotations
