@@ -33,74 +33,91 @@ def _stream_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: revenue, orders, buyers and mean line value of completed sales."""
     return sales.sales_overview(read_shop_tables(spark, folder))
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: orders, units, revenue, mean catalog price and revenue share."""
     return sales.category_sales(read_shop_tables(spark, folder))
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and orders per month, with the previous row's revenue."""
     return sales.monthly_sales_trend(read_shop_tables(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest completed spend."""
     return sales.top_customers(read_shop_tables(spark, folder))
 
 
 def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product sold: catalog price, cost, unit profit, margin and total profit."""
     return sales.product_profitability(read_shop_tables(spark, folder))
 
 
 def customer_churn_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: last order, totals, days silent before ``as_of`` and status."""
     return sales.customer_churn_status(read_shop_tables(spark, folder))
 
 
 def repeat_vs_one_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers with more than one completed order against one-time buyers."""
     return sales.repeat_vs_one_time(read_shop_tables(spark, folder))
 
 
 def country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders and revenue per customer home country, revenue descending."""
     return sales.country_sales(read_shop_tables(spark, folder))
 
 
 def segment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: buyers, orders, revenue, mean line value and revenue per buyer."""
     return sales.segment_sales(read_shop_tables(spark, folder))
 
 
 def quarterly_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders, revenue and mean line value per year, quarter and segment."""
     return sales.quarterly_segment_sales(read_shop_tables(spark, folder))
 
 
 # Staging models and mart ---------------------------------------------------
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order, any status, with lower-cased status, line count and total."""
     return models.stg_orders(read_shop_tables(spark, folder))
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with totals over their case-folded completed orders."""
     return models.stg_customers(read_shop_tables(spark, folder))
 
 
 def mart_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue mart over the order staging model."""
     return models.mart_revenue_summary(models.stg_orders(read_shop_tables(spark, folder)))
 
 
 # Dashboard datasets ---------------------------------------------------------
 
 def dash_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Month and revenue from the monthly mart, in month order (null month last)."""
     return dashboard.dash_revenue_series(mart_revenue_summary(spark, folder))
 
 
 def dash_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue, orders and revenue share per product category."""
     return dashboard.dash_category_revenue(read_shop_tables(spark, folder))
 
 
 def dash_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and orders per customer home country."""
     return dashboard.dash_country_revenue(read_shop_tables(spark, folder))
 
 
 def dash_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and buyer count per customer segment."""
     return dashboard.dash_segment_revenue(read_shop_tables(spark, folder))
 
 
@@ -114,14 +131,17 @@ def dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
 # Churn features ---------------------------------------------------------------
 
 def churn_base_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: profile, orders, spend, line mean, order dates, silence and label."""
     return features.churn_base_features(read_shop_tables(spark, folder))
 
 
 def churn_derived_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's customer lifetime in days and orders per 30-day month."""
     return features.churn_derived_features(churn_base_features(spark, folder))
 
 
 def churn_label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers and share per churn label present."""
     return features.churn_label_summary(churn_base_features(spark, folder))
 
 
@@ -131,24 +151,29 @@ def _stored_base_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordinal codes of each buyer's segment and country (sorted position of the value)."""
     return features.churn_category_codes(_stored_base_features(spark, folder))
 
 
 def churn_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer the eight-number feature list (null becomes NaN) and the label."""
     return features.churn_feature_vectors(_stored_base_features(spark, folder))
 
 
 def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable stratified 80/20 split of buyers, with exact class-proportional test sizes."""
     return (features.stratified_split(_stored_base_features(spark, folder))
             .select("customer_id", "churned", "split"))
 
 
 def churn_class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weight ``m / (k * m_c)`` for each training buyer."""
     train = churn_train_test_split(spark, folder).where(F.col("split") == "train")
     return features.balanced_class_weights(train).select("customer_id", "churned", "weight")
 
 
 def churn_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, churned buyers and churn rate per (segment, country)."""
     return churn.churn_rate_by_group(churn_base_features(spark, folder))
 
 
@@ -166,6 +191,7 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity-based importance per feature (sums to 1), largest first."""
     return churn.feature_importance(spark, churn_job.fit_churn(spark, folder).model)
 
 
@@ -219,11 +245,13 @@ def order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and dangling references for each id link between the shop tables."""
     return quality.referential_integrity_report(read_shop_tables(spark, folder),
                                                 read_order_updates(spark, folder))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls and exact distinct non-null values per column of each table."""
     t = read_shop_tables(spark, folder)
     tables = {stored: t.as_dict()[logical] for logical, (stored, _) in SHOP_TABLES.items()}
     tables[UPDATES_TABLE[0]] = read_order_updates(spark, folder)
@@ -231,141 +259,174 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row over all statuses: line revenue, true mean order value, order date range."""
     return quality.dataset_profile(read_shop_tables(spark, folder))
 
 
 def line_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog product: lines charged at, below or above the list price."""
     return quality.line_price_audit(read_shop_tables(spark, folder))
 
 
 # Products and baskets ---------------------------------------------------------
 
 def category_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog-price revenue, profit and margin per category over completed lines."""
     return products.category_profitability(read_shop_tables(spark, folder))
 
 
 def category_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and month: charged revenue, catalog-price revenue, profit and margins."""
     return products.category_margin_monthly(read_shop_tables(spark, folder))
 
 
 def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: delivered orders, returned orders and the return rate."""
     return products.return_rate_by_product(read_shop_tables(spark, folder))
 
 
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` best-selling products by units in each category."""
     return products.top_products_by_category(read_shop_tables(spark, folder))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many completed orders (with lines) have one, two, three... lines."""
     return products.basket_size_distribution(read_shop_tables(spark, folder))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product set found together in at least ``min_support`` of completed baskets."""
     return products.frequent_product_sets(read_shop_tables(spark, folder))
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` completed baskets."""
     return products.product_pair_affinity(read_shop_tables(spark, folder))
 
 
 def product_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on at least ``share`` of completed lines, with their line counts."""
     return products.product_heavy_hitters(read_shop_tables(spark, folder))
 
 
 # Customer behaviour -------------------------------------------------------------
 
 def top_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` biggest completed spenders per home country (null totals left out)."""
     return customers.top_customers_by_country(read_shop_tables(spark, folder))
 
 
 def customer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: completed spend, orders, tenure, active months and spend per month."""
     return customers.customer_value_summary(read_shop_tables(spark, folder))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of each first-purchase month active again N months later."""
     return customers.customer_cohort_retention(read_shop_tables(spark, folder))
 
 
 def signup_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signup month: customers, buyers and the completed revenue they brought."""
     return customers.signup_cohort_revenue(read_shop_tables(spark, folder))
 
 
 def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, completed revenue and buyers of first-time against returning customers."""
     return customers.new_vs_returning_monthly(read_shop_tables(spark, folder))
 
 
 def purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repeat buyer: purchase days and the mean, shortest and longest gap."""
     return customers.purchase_intervals(read_shop_tables(spark, folder))
 
 
 def winback_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every return of a buyer after more than ``days`` days without a completed order."""
     return customers.winback_customers(read_shop_tables(spark, folder))
 
 
 def rolling_churn_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn as it stood at each month end: buyers to date, silent buyers, rate."""
     return customers.rolling_churn_snapshots(read_shop_tables(spark, folder))
 
 
 def first_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: days from signup to the first completed order."""
     return customers.first_purchase_lag(read_shop_tables(spark, folder))
 
 
 def repeat_purchase_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: buyers, and those who bought again within ``within_days`` of their first order."""
     return customers.repeat_purchase_rate_by_segment(read_shop_tables(spark, folder))
 
 
 def status_feed_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per (stored status, latest feed status), flagging disagreements."""
     return status_merge.status_feed_discrepancies(read_shop_tables(spark, folder).orders,
                                                   read_order_updates(spark, folder))
 
 
 def shipping_home_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per home country: orders of any status shipped abroad against home."""
     return customers.shipping_home_mismatch(read_shop_tables(spark, folder))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores 1-5 for every buyer."""
     return customers.rfm_scores(churn_base_features(spark, folder))
 
 
 def customer_segmentation_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Four behaviour clusters from standardised recency, frequency and spend."""
     return customers.customer_segmentation_kmeans(churn_base_features(spark, folder))
 
 
 # Trends and rollups ---------------------------------------------------------------
 
 def country_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per country and month with the country's previous month and growth."""
     return trends.country_monthly_growth(read_shop_tables(spark, folder))
 
 
 def market_trend_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Growing, declining or flat market per country from its monthly revenue slope."""
     return trends.market_trend_classification(read_shop_tables(spark, folder))
 
 
 def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per month against the same month a year earlier."""
     return trends.yoy_monthly_growth(read_shop_tables(spark, folder))
 
 
 def cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily completed revenue with running all-time and year-to-date totals."""
     return trends.cumulative_revenue(read_shop_tables(spark, folder))
 
 
 def revenue_forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's revenue from the least-squares line through the mart's months."""
     return trends.revenue_forecast_next_month(mart_revenue_summary(spark, folder))
 
 
 def revenue_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and orders for every grouping of country, segment, category."""
     return trends.revenue_rollup_cube(read_shop_tables(spark, folder))
 
 
 def status_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per (shipping country, status) as stored, with the status's share."""
     return trends.status_mix_by_country(read_shop_tables(spark, folder).orders)
 
 
 def monthly_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buyers per month (HyperLogLog++, relative error ``rsd``)."""
     return trends.monthly_buyers_approx(read_shop_tables(spark, folder))
 
 
 def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of completed order values (rank error below n/accuracy)."""
     return trends.order_value_quantiles_approx(read_shop_tables(spark, folder))
 
 
