@@ -56,7 +56,9 @@ def modelling_frame(base: DataFrame, test: float = 0.2, seed: int = 42) -> DataF
 def fit_churn(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: int = CHURN_DAYS,
               test: float = 0.2, seed: int = 42) -> ChurnFit:
     """Build the modelling frame for the tables in ``folder`` and fit the forest."""
-    key = (id(spark), folder, as_of, days, test, seed)
+    # The application id is unique per SparkContext, so a new session never
+    # picks up a model whose checkpointed frame belongs to a stopped one.
+    key = (spark.sparkContext.applicationId, folder, as_of, days, test, seed)
     if key not in _FITS:
         shared_dir(spark)
         base = features.churn_base_features(read_shop_tables(spark, folder), as_of, days) \
