@@ -66,6 +66,14 @@ class Words(NamedTuple):
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, n: int) -> np.ndarray:
+        """Hash of each word's first ``n`` bytes; 0 for shorter words."""
+        ends = self.starts + n
+        long = ends <= self.ends
+        found = self.sums[np.where(long, ends, self.starts)] - self.sums[self.starts]
+        return np.where(long, mix(found * _powers_of(_INVERSE, len(self.data) + 1)[self.starts]), np.uint64(0))
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.rows, minlength=len(self.offsets) - 1)
@@ -99,7 +107,7 @@ def split_words(texts: pa.Array, separators: bytes = BLANKS) -> Words:
     size = len(data)
     if not size:
         none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), none, none, none, data, offsets)
+        return Words(none.astype(np.uint64), none, none, none, data, offsets, np.zeros(1, np.uint64))
     raw = data.tobytes()
     inside = np.frombuffer(raw.translate(separators), bool)
     edges = offsets[(offsets > 0) & (offsets < size)]
@@ -117,7 +125,7 @@ def split_words(texts: pa.Array, separators: bytes = BLANKS) -> Words:
     np.cumsum(values, out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, size)[starts])
     rows = np.searchsorted(offsets, starts, "right") - 1
-    return Words(hashes, rows, starts, ends, data, offsets)
+    return Words(hashes, rows, starts, ends, data, offsets, sums)
 
 
 def word_hash(word: str) -> int:
