@@ -117,8 +117,8 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
     group = F.pmod(F.xxhash64(bucket("a", blocks), bucket("b", blocks)), F.lit(groups)).cast("int")
     pairs_in = pairs.select(group.alias("g"), "a", "b")
     wanted = pairs_in.select(F.col("g").alias("g"), F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = scratch.store(classes.join(wanted.select("class").distinct(), "class", "left_semi")
-                           .groupBy("class").agg(F.min("doc_id").alias("doc_id")))
+    # One document of each class, once for every group that compares it.
+    chosen = scratch.store(classes.join(wanted, "class").groupBy("g", "class").agg(F.min("doc_id").alias("doc_id")))
     ids = broadcast_value(spark, IdFilter(chosen, "doc_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +154,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
         return pd.DataFrame({"a": left, "b": right, "common": found})
 
     sets = (docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, fragment int, shingles binary")
-            .join(chosen, "doc_id").drop("doc_id").join(wanted, "class"))
+            .join(chosen, "doc_id").select("g", "fragment", "class", "shingles"))
     cuts = pairs_in.select(F.col("g").alias("g"), "a", "b", F.explode(F.lit(list(range(fragments)))).alias("fragment"))
     partial = (sets.groupBy("g", "fragment").cogroup(cuts.groupBy("g", "fragment"))
                .applyInPandas(overlaps, "a long, b long, common long"))
@@ -189,7 +189,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, commo
 
     close = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     to_hub = (met.where("class != hub").groupBy("class", "n", "hub").agg(F.count("*").alias("seen"))
-              .join(sizes, "hub").withColumnRenamed("n", "n_a").where(close).where("20 * seen >= n_a")
+              .join(sizes, "hub").withColumnRenamed("n", "n_a").where(close).where("10 * seen >= n_a")
               .select(F.col("class").alias("a"), F.col("hub").alias("b"), "n_a", "n_b"))
     first = _links(to_hub, classes, docs, words, percent, fragments, scratch)
     joined = components(first, scratch)

@@ -224,6 +224,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below 0.5."""
+    shared = broadcast_value(docs.sparkSession, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                yield piece.filter(pa.array(shared.value.scores(piece.column("text")) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
