@@ -30,14 +30,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _slots(words: Words) -> np.ndarray:
     """Table slots of each word and of its prefixes (words, inputs); slot 0 means none."""
-    keys = [words.hashes, *(words.prefixes(n) for n in PREFIXES)]
-    return np.stack([np.where(k == 0, 0, (k + np.uint64(i * 0x9E3779B9)) >> np.uint64(43)).astype(np.int64)
-                     for i, k in enumerate(keys)], axis=1)
+    slots = np.empty((len(words.hashes), 1 + len(PREFIXES)), np.int32)
+    for i, n in enumerate((0, *PREFIXES)):
+        keys = words.prefixes(n) if n else words.hashes
+        slots[:, i] = np.where(keys == 0, 0, (keys + np.uint64(i * 0x9E3779B9)) >> np.uint64(43))
+    return slots
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over all words: word numbers (time, windows), which are real, and the text of each."""
-    counts = words.counts()
+def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping windows over texts of so many words: word numbers (time, windows), which are real, and each one's text."""
     each = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // STEP)), 0)
     rows = np.repeat(np.arange(len(counts)), each)
     place = np.arange(len(rows)) - np.repeat(np.cumsum(each) - each, each)
@@ -127,7 +128,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Score of each whole text; texts without words score as the common text does."""
         words = split_words(texts, PUNCTUATION)
-        at, real, rows = _windows(words)
+        at, real, rows = _windows(words.counts())
         best = np.full(len(texts), -np.inf)
         if len(rows):
             inputs = self.evidence[_slots(words)]
@@ -141,11 +142,16 @@ class ToxicityModel:
 def train(texts: list[str], labels: np.ndarray, toxic_share: float, hidden: int = 8, steps: int = 240,
           batch: int = 512, seed: int = 5) -> ToxicityModel:
     """Fit the evidence table and the network on labelled texts."""
-    words = split_words(pa.array(texts, pa.string()), PUNCTUATION)
-    slots = _slots(words)
+    found, counts = [np.zeros((0, 1 + len(PREFIXES)), np.int32)], []
+    for piece in pieces(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})):
+        words = split_words(piece.column("text"), PUNCTUATION)
+        found.append(_slots(words))
+        counts.extend(words.counts().tolist())
+    slots, counts = np.concatenate(found), np.array(counts, np.int64)
+    word_rows = np.repeat(np.arange(len(counts)), counts)
     toxic, clean = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
     for column in slots.T:
-        pairs = np.unique(words.rows * SLOTS + column)
+        pairs = np.unique(word_rows * SLOTS + column)
         row, slot = pairs // SLOTS, pairs % SLOTS
         toxic += np.bincount(slot[labels[row] == 1], minlength=SLOTS)
         clean += np.bincount(slot[labels[row] == 0], minlength=SLOTS)
@@ -158,10 +164,12 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, hidden: int
     table = evidence(toxic, clean)
     table[0] = 0
     # A training text must not see the evidence that it gave itself.
-    own = labels[words.rows][:, None]
-    inputs = evidence(np.maximum(toxic[slots] - own, 0), np.maximum(clean[slots] - (1 - own), 0))
-    inputs[slots == 0] = 0
-    at, real, rows = _windows(words)
+    own = labels[word_rows].astype(np.float32)
+    inputs = np.empty(slots.shape, np.float32)
+    for i, column in enumerate(slots.T):
+        inputs[:, i] = evidence(np.maximum(toxic[column] - own, 0), np.maximum(clean[column] - (1 - own), 0))
+        inputs[column == 0, i] = 0
+    at, real, rows = _windows(counts)
     rng = np.random.default_rng(seed)
     network = Network(inputs.shape[1], hidden, seed)
     value = (inputs.max(axis=1)[at] * real).max(axis=0) if len(rows) else np.zeros(0)
