@@ -171,21 +171,26 @@ def capture_digests(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Rows equal in all three columns give one capture.  No pages, no rows.
     """
     spark = pages.sparkSession
-    path = Scratch(spark, "warc").new_path()
+    scratch = Scratch(spark, "warc")
+    path = scratch.new_path()
     write_archives(pages, path, least_bytes)
     records = read_archives(spark, path).withColumn(
         "page_id", F.when(F.col("record_type") == "metadata",
                           F.regexp_extract(F.col("payload").cast("string"), r"page-id: (-?\d+)", 1)).try_cast("long"))
     captures = assemble_captures(records.drop("payload")).select(
         "capture_id", "response", F.col("metadata.page_id").alias("page_id"))
-    captures = captures.select("capture_id", "page_id", "response.record_type", "response.refers_to",
-                               "response.payload_digest", "response.payload_bytes")
+    captures = scratch.store(captures.select("capture_id", "page_id", "response.record_type", "response.refers_to",
+                                             "response.payload_digest", "response.payload_bytes"))
+    # Only revisits are joined: the many captures that refer to nothing would all meet in one task.
     first = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("refers_to"), F.col("page_id").alias("first_page"),
         F.col("payload_bytes").alias("first_bytes"))
-    return captures.join(first, "refers_to", "left").select(
-        "page_id", F.when(F.col("record_type") == "revisit", F.col("first_bytes")).otherwise(F.col("payload_bytes"))
-        .alias("payload_bytes"), "payload_digest", "record_type", F.col("first_page").alias("refers_to"))
+    revisits = captures.where("record_type = 'revisit'").drop("payload_bytes").join(first, "refers_to", "left").select(
+        "page_id", F.col("first_bytes").alias("payload_bytes"), "payload_digest", "record_type",
+        F.col("first_page").alias("refers_to"))
+    return captures.where("record_type = 'response'").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type",
+        F.lit(None).cast("long").alias("refers_to")).unionByName(revisits)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
