@@ -4,7 +4,7 @@ The forest: 100 trees, depth at most 10, two candidate features per split
 (the floor of the square root of eight features), bootstrap samples, seed 42,
 and balanced class weights.  Codes for segment and country are plain numbers
 to the trees.  A missing feature value (NaN) is sent below every split by a
-sentinel of -1, which no real feature takes.
+sentinel far below any real feature (refunds can make spend negative).
 
 Evaluation works on any scored frame with ``churned`` (true label 0/1),
 ``churn_probability`` and ``churn_prediction``: the classification report,
@@ -23,7 +23,7 @@ from shoplens.functions.money import pct_half_up
 from shoplens.functions.ranking import stable_partitions
 from shoplens.operators.features import FEATURES
 
-MISSING_SENTINEL = -1.0
+MISSING_SENTINEL = -1e30
 # Memory for one pass of split statistics: more nodes are split per pass over
 # the data, so a deep forest needs fewer passes.
 TREE_AGGREGATE_MB = 1024

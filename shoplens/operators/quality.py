@@ -175,6 +175,12 @@ def referential_integrity_report(t: ShopTables, order_updates: DataFrame) -> Dat
     return out
 
 
+def _as_text(df: DataFrame, column: str) -> F.Column:
+    """A text for each different value; instants by microseconds, as local times can repeat."""
+    value = F.col(column)
+    return (F.unix_micros(value) if dict(df.dtypes)[column] == "timestamp" else value).cast("string")
+
+
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct non-null values per column of each table.
 
@@ -187,7 +193,7 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for table_name, df in tables.items():
         cols = df.columns
         long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"))
             for c in cols])).alias("_kv")).select("_kv.*")
         per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
         # Every column's value counts add up to the table's rows: one pass suffices.

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import churn, features
 from shoplens.session import shared_dir
-from shoplens.sources.sinks import replace_parquet
-from shoplens.sources.tables import read_shop_tables
+from shoplens.sources.sinks import input_version, replace_parquet
+from shoplens.sources.tables import SHOP_TABLES, read_shop_tables, table_path
 
 AS_OF = dt.date(2024, 12, 31)
 CHURN_DAYS = 180
@@ -58,7 +58,9 @@ def fit_churn(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, days: in
     """Build the modelling frame for the tables in ``folder`` and fit the forest."""
     # The application id is unique per SparkContext, so a new session never
     # picks up a model whose checkpointed frame belongs to a stopped one.
-    key = (spark.sparkContext.applicationId, folder, as_of, days, test, seed)
+    # Changed input files need a new fit too.
+    version = input_version(spark, *(table_path(folder, stored) for stored, _ in SHOP_TABLES.values()))
+    key = (spark.sparkContext.applicationId, folder, version, as_of, days, test, seed)
     if key not in _FITS:
         shared_dir(spark)
         base = features.churn_base_features(read_shop_tables(spark, folder), as_of, days) \

@@ -13,8 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import dashboard, models
-from shoplens.plans import churn_job
-from shoplens.session import output_path
 from shoplens.sources.sinks import publish_view, replace_parquet
 from shoplens.sources.tables import read_shop_tables
 
@@ -44,16 +42,3 @@ def dashboard_refresh(spark: SparkSession, folder: str, mart: DataFrame, predict
         "dash_kpis": dashboard.dash_kpis(mart, predictions),
     }
     return {name: replace_parquet(df, os.path.join(out_dir, name)) for name, df in frames.items()}
-
-
-def build_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Models for ``folder``, with the mart stored in the shared folder; returns the mart."""
-    return build_analytics_models(spark, folder, output_path(spark, "models", "mart_revenue_summary"))
-
-
-def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Mart, churn predictions and every dashboard dataset; returns the headline row."""
-    mart = build_models_job(spark, folder)
-    predictions = churn_job.run(spark, folder, output_path(spark, "churn"))["predictions"]
-    out = dashboard_refresh(spark, folder, mart, predictions, output_path(spark, "dashboard"))
-    return out["dash_kpis"]

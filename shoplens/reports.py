@@ -8,6 +8,7 @@ caller acts on the result.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ from shoplens.operators import (churn, customers, dashboard, features, models, p
                                 quality, sales, trends)
 from shoplens.plans import churn_job, load, models_job, quality_job, status_merge
 from shoplens.session import output_path
+from shoplens.sources.sinks import read_stored
 from shoplens.streaming import feeds
 from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
                                      read_shop_tables, table_path)
 
+LOG = logging.getLogger(__name__)
+
 
 def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
     """Output folder of ``job`` for the tables in ``folder``, under the shared folder."""
@@ -28,8 +32,10 @@ def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
     return output_path(spark, job, tag)
 
 
-def _stream_dir(spark: SparkSession, job: str, folder: str) -> str:
-    return _job_dir(spark, os.path.join("streams", job), folder)
+def _stream_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
+    """Where the job may resume, or a new folder if files of ``tables`` that it has read were changed."""
+    return feeds.resumable_dir(spark, _job_dir(spark, os.path.join("streams", job), folder),
+                               *(table_path(folder, name) for name in tables))
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,9 +244,10 @@ def customers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the deduplicated order lines; return them read back."""
+    """Store the deduplicated order lines and log how many rows went; return the lines read back."""
     path = os.path.join(_job_dir(spark, "quality", folder), "order_items_dedup")
-    stored, _removed = quality_job.write_deduplicated_lines(read_shop_tables(spark, folder).order_items, path)
+    stored, removed = quality_job.write_deduplicated_lines(read_shop_tables(spark, folder).order_items, path)
+    LOG.warning("order_items_dedup removed %d repeated rows", removed)
     return stored
 
 
@@ -436,7 +443,7 @@ def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily completed revenue, streamed from the order lines stored in ``folder``."""
-    out = _stream_dir(spark, "daily_revenue", folder)
+    out = _stream_dir(spark, "daily_revenue", folder, "shop_order_items", "shop_orders")
     t = read_shop_tables(spark, folder)
     feeds.run_to_end(feeds.start_daily_revenue(
         spark, table_path(folder, "shop_order_items") + "*", t.orders, out))
@@ -445,7 +452,7 @@ def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_changes_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes per UTC day and status, streamed from the change feed in ``folder``."""
-    out = _stream_dir(spark, "status_changes", folder)
+    out = _stream_dir(spark, "status_changes", folder, UPDATES_TABLE[0])
     feeds.run_to_end(feeds.start_status_changes_daily(
         spark, table_path(folder, UPDATES_TABLE[0]) + "*", out))
     return feeds.read_status_changes_daily(spark, out)
@@ -453,7 +460,7 @@ def status_changes_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest status per order, streamed from the change feed in ``folder``."""
-    out = _stream_dir(spark, "order_status", folder)
+    out = _stream_dir(spark, "order_status", folder, UPDATES_TABLE[0])
     feeds.run_to_end(feeds.start_order_status(
         spark, table_path(folder, UPDATES_TABLE[0]) + "*", out))
     return feeds.read_order_status(spark, out)
@@ -479,12 +486,16 @@ def build_analytics_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh every dashboard dataset; return the stored headline row."""
-    mart = build_analytics_models(spark, folder)
-    root = _job_dir(spark, "dashboard", folder)
-    predictions = churn_job.run(spark, folder, os.path.join(root, "churn"))["predictions"]
+    """Refresh every dashboard dataset from the stored mart and predictions; return the headline row.
+
+    The two are built first only where no run of their jobs has stored them.
+    """
+    mart = (read_stored(spark, os.path.join(_job_dir(spark, "models", folder), "mart_revenue_summary"))
+            or build_analytics_models(spark, folder))
+    predictions = (read_stored(spark, os.path.join(_job_dir(spark, "churn", folder), "churn_predictions"))
+                   or churn_model_run(spark, folder))
     return models_job.dashboard_refresh(spark, folder, mart, predictions,
-                                        os.path.join(root, "datasets"))["dash_kpis"]
+                                        os.path.join(_job_dir(spark, "dashboard", folder), "datasets"))["dash_kpis"]
 
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:

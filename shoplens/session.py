@@ -83,5 +83,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, for tables a job publishes."""
-    return os.path.join(shared_dir(spark), "shoplens", *parts)
+    """A path for tables that a job publishes, the same in every application.
+
+    The root is the setting ``spark.shoplens.output.dir``, else the folder
+    named by ``spark.checkpoint.dir``.  Only where neither is set does it
+    fall back to the context's own checkpoint folder, which Spark names anew
+    for each application, so later applications won't find those tables.
+    """
+    root = (spark.conf.get("spark.shoplens.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or shared_dir(spark))
+    return os.path.join(root, "shoplens", *parts)

@@ -7,6 +7,7 @@ one copy of each row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,6 +21,26 @@ def replace_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def input_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Path, length and modification time of every file below ``paths``; contents are not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+            .select("path", "length", "modificationTime"))
+
+
+def input_version(spark: SparkSession, *paths: str) -> tuple[int, int]:
+    """A value that changes when files below ``paths`` are added, removed or replaced."""
+    return tuple(input_files(spark, *paths).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that a finished job left at ``path``, or None."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return None
+    return spark.read.parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model that is recomputed whenever it is read (a temporary view)."""
     df.createOrReplaceTempView(name)

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from shoplens import reports
 from shoplens.reference_sql import reference_sql
-from shoplens.sources import generate
-from shoplens.sources.tables import SHOP_TABLES
+from shoplens.sources.tables import SHOP_TABLES, read_shop_tables
 
 from compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory):
-    # Generated shop tables, then made skewed for the test: every third order
-    # belongs to customer 1 and every third line sells product 1.
+    # The stored tables, made skewed for the test: every third order belongs
+    # to customer 1 and every third line sells product 1.
     folder = str(tmp_path_factory.mktemp("skewed"))
-    tables = generate.gen_shop_tables(spark, scale=3)
+    tables = read_shop_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).as_dict()
     tables["orders"] = tables["orders"].withColumn(
         "customer_id", F.when(F.col("order_id") % 3 == 0, F.lit(1)).otherwise(F.col("customer_id")))
     tables["order_items"] = tables["order_items"].withColumn(
