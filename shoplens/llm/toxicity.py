@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import broadcast_value
-from shoplens.llm.words import PUNCTUATION, Words, pieces, split_words
+from shoplens.llm.words import PUNCTUATION, Words, distinct, pieces, split_words
 
 WINDOW, STEP = 32, 24
 PREFIXES = (3, 4, 5, 6, 7, 8)
@@ -139,22 +139,25 @@ class ToxicityModel:
         return _sigmoid(np.where(np.isfinite(best), best, 0.0) + self.shift)
 
 
-def train(texts: list[str], labels: np.ndarray, toxic_share: float, hidden: int = 8, steps: int = 240,
+def train(texts: list[str] | pa.Array, labels: np.ndarray, toxic_share: float, hidden: int = 8, steps: int = 240,
           batch: int = 512, seed: int = 5) -> ToxicityModel:
     """Fit the evidence table and the network on labelled texts."""
-    found, counts = [np.zeros((0, 1 + len(PREFIXES)), np.int32)], []
-    for piece in pieces(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})):
-        words = split_words(piece.column("text"), PUNCTUATION)
-        found.append(_slots(words))
-        counts.extend(words.counts().tolist())
-    slots, counts = np.concatenate(found), np.array(counts, np.int64)
+    texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    parts = [piece.column("text") for piece in pieces(pa.RecordBatch.from_arrays([texts], names=["text"]))]
+    counts = np.concatenate([np.zeros(0, np.int64), *(split_words(part, PUNCTUATION).counts() for part in parts)])
+    slots, done = np.empty((int(counts.sum()), 1 + len(PREFIXES)), np.int32), 0
+    for part in parts:
+        new = _slots(split_words(part, PUNCTUATION))
+        slots[done:done + len(new)] = new
+        done += len(new)
+    counts = counts.astype(np.int64)
     word_rows = np.repeat(np.arange(len(counts)), counts)
     toxic, clean = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
     for column in slots.T:
-        pairs = np.unique(word_rows * SLOTS + column)
-        row, slot = pairs // SLOTS, pairs % SLOTS
-        toxic += np.bincount(slot[labels[row] == 1], minlength=SLOTS)
-        clean += np.bincount(slot[labels[row] == 0], minlength=SLOTS)
+        pairs = word_rows * SLOTS + column
+        pairs = distinct(pairs)
+        for count, label in ((toxic, 1), (clean, 0)):
+            count += np.bincount(pairs[labels[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
     n_toxic, n_clean = labels.sum(), (1 - labels).sum()
 
     def evidence(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -165,8 +168,9 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, hidden: int
     table[0] = 0
     # A training text must not see the evidence that it gave itself.
     own = labels[word_rows].astype(np.float32)
-    inputs = np.empty(slots.shape, np.float32)
-    for i, column in enumerate(slots.T):
+    inputs = slots.view(np.float32)  # takes the place of the slots, column by column
+    for i in range(slots.shape[1]):
+        column = slots[:, i].copy()
         inputs[:, i] = evidence(np.maximum(toxic[column] - own, 0), np.maximum(clean[column] - (1 - own), 0))
         inputs[column == 0, i] = 0
     at, real, rows = _windows(counts)
@@ -208,7 +212,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) ->
     # ``chosen`` has about sample_rows rows at any size of the tables.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
             .toArrow().sort_by("doc_id"))
-    return train(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.int64),
+    return train(pa.concat_arrays([pa.array([], pa.string()), *rows.column("text").cast(pa.string()).chunks]), rows.column("toxic").to_numpy().astype(np.int64),
                  totals.get(1, 0) / max(1, sum(totals.values())))
 
 
