@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import growth_pct, money, pct_half_up
-from shoplens.operators.facts import completed_order_facts, month_label
+from shoplens.operators.facts import completed_order_facts, completed_orders, month_label
 from shoplens.sources.tables import ShopTables
 
 
@@ -179,3 +179,44 @@ def order_value_quantiles_approx(t: ShopTables, quantiles=(0.5, 0.9, 0.99),
             .select(F.posexplode("_v").alias("_i", "order_value"))
             .select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
                     F.col("order_value").cast("decimal(18,2)").alias("order_value")))
+
+
+def order_status_durations(t: ShopTables, order_updates: DataFrame) -> DataFrame:
+    """Per shipping country and final status: days from order placement to its first event.
+
+    Days are whole calendar days in UTC, negative when the event precedes the
+    order.  Events are reduced to the first per order and status before they
+    meet the orders.
+    """
+    status = F.lower(F.trim("status"))
+    first = (order_updates.where(status.isin("completed", "returned", "cancelled"))
+             .groupBy("order_id", status.alias("status")).agg(F.min(F.unix_micros("updated_at")).alias("_at")))
+    day = F.date_from_unix_date(F.floor(F.col("_at") / F.lit(86_400_000_000)).cast("int"))
+    days = (first.join(t.orders.where(F.col("order_date").isNotNull())
+                       .select("order_id", "order_date", "shipping_country"), "order_id")
+            .select("shipping_country", "status", F.date_diff(day, F.col("order_date")).alias("days")))
+    return days.groupBy("shipping_country", "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("days").alias("mean_days"),
+        F.percentile("days", F.lit(0.5)).alias("median_days"), F.max("days").alias("max_days"))
+
+
+def discount_depth_by_segment(t: ShopTables) -> DataFrame:
+    """Per customer segment: completed lines below list price, their share and mean discount.
+
+    Lines are summed per order and then per customer before the joins, so a
+    shared account contributes one row.
+    """
+    lines = (t.order_items
+             .join(t.products.where(F.col("price") > 0).select("product_id", "price"), "product_id"))
+    low = F.col("unit_price") < F.col("price")
+    off = (F.col("price") - F.col("unit_price")).cast("double") * 100 / F.col("price").cast("double")
+    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"), F.count(F.when(low, 1)).alias("_low"),
+                                              F.sum(F.when(low, off)).alias("_off"))
+    per = (per_order.join(completed_orders(t.orders).select("order_id", "customer_id"), "order_id")
+           .groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in ("_lines", "_low", "_off")]))
+    return (per.join(t.customers.select("customer_id", "segment"), "customer_id").groupBy("segment")
+            .agg(F.sum("_lines").alias("lines"), F.sum("_low").alias("discounted_lines"), F.sum("_off").alias("_off"))
+            .select("segment", "lines", "discounted_lines",
+                    pct_half_up(F.col("discounted_lines"), F.col("lines")).alias("discounted_pct"),
+                    F.when(F.col("discounted_lines") > 0, F.col("_off") / F.col("discounted_lines"))
+                    .alias("mean_discount_pct")))

@@ -466,6 +466,16 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_order_status(spark, out)
 
 
+def order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shipping country and final status: days from order placement to its first event."""
+    return trends.order_status_durations(read_shop_tables(spark, folder), read_order_updates(spark, folder))
+
+
+def discount_depth_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer segment: the share of completed lines below list price and the mean discount."""
+    return trends.discount_depth_by_segment(read_shop_tables(spark, folder))
+
+
 # Loading, export, models and refresh jobs ----------------------------------------------
 
 def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
