@@ -9,8 +9,10 @@ counted on their own, and the partial counts are summed per pair.
 
 Exact copies form one class and are compared once.  Documents are first
 compared with one hub per shared shingle; the second search looks only for
-links between components that are still apart, so a large group of near
-copies is never expanded into all of its pairs.
+links between components that are still apart.  There, shingles with few
+holders give pairs.  Holders of crowded shingles are packed into blocks of
+similar sets instead, and two blocks are compared at once by a matrix product
+per fragment.  So no large group is ever expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -24,10 +26,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.storage import IdFilter, Scratch, broadcast_value, bucket
+from shoplens.llm.storage import IdFilter, Scratch, broadcast_value
 from shoplens.llm.words import mix, pieces, shingle_sets, split_words
 
 FLUSH_TOKENS = 1 << 21
+#: Most holders of a shingle whose pairs are listed; with more, blocks are compared.
+CROWD = 64
+#: Sets and shingles that a block holds on average, and shingles that one group of pairs compares.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
+#: Shingles of one fragment in a block comparison.
+FRAGMENT_COLUMNS = 1 << 12
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Steps between ascending 32-bit values, low bytes first, so that the zero bytes compress away."""
+    return np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(blob: bytes) -> np.ndarray:
+    planes = np.frombuffer(blob, np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
+def _class_of(one: np.ndarray) -> int:
+    """Fingerprint of a set."""
+    return int(mix(mix(one).sum(keepdims=True) + np.uint64(len(one))).astype(np.int64)[0])
 
 
 def _common_shingles(docs: DataFrame, words: int, common_at: int, most: int) -> tuple[np.ndarray, int]:
@@ -35,9 +58,12 @@ def _common_shingles(docs: DataFrame, words: int, common_at: int, most: int) ->
 
     Only the order of comparison depends on them, never the result, so the
     list may be cut to ``most`` entries.  Shingles are cut to a fragment
-    number of ``bits`` bits and 32 bits within the fragment.
+    number and a rest, about 64 values for each shingle that is there; the
+    second result is the number of bits cut off.
     """
-    bits = min(16, max(6, (docs.count() >> 11).bit_length()))
+    size_bits = max(6, (docs.count() >> 11).bit_length())
+    bits = min(16, size_bits)
+    rest = min(32, 24 + size_bits - bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -45,11 +71,11 @@ def _common_shingles(docs: DataFrame, words: int, common_at: int, most: int) ->
         def flush():
             tokens = np.sort(np.concatenate(held))
             bounds = np.searchsorted(tokens >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-            short = (tokens >> np.uint64(32 - bits)).astype(np.uint32)
+            short = ((tokens >> np.uint64(64 - bits - rest)) & np.uint64((1 << rest) - 1)).astype(np.uint32)
             full = np.flatnonzero(np.diff(bounds))
             return pa.RecordBatch.from_pydict({
                 "fragment": pa.array(full, pa.int32()),
-                "shingles": pa.array([short[bounds[f]:bounds[f + 1]].tobytes() for f in full], pa.binary())})
+                "shingles": pa.array([_pack(short[bounds[f]:bounds[f + 1]]) for f in full], pa.binary())})
 
         for batch in batches:
             for piece in pieces(batch):
@@ -62,16 +88,16 @@ def _common_shingles(docs: DataFrame, words: int, common_at: int, most: int) ->
         if size:
             yield flush()
 
-    def count(key, blobs: pd.DataFrame) -> pd.DataFrame:
-        shingles, found = np.unique(np.frombuffer(b"".join(blobs["shingles"]), np.uint32), return_counts=True)
+    def count(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
+        shingles, found = np.unique(np.concatenate([_unpack(b) for b in blobs["shingles"]]), return_counts=True)
         often = found >= common_at
-        return pd.DataFrame({"shingle": (np.int64(key[0]) << 32) | shingles[often].astype(np.int64),
+        return pd.DataFrame({"shingle": (np.int64(key[0]) << rest) | shingles[often].astype(np.int64),
                              "docs": found[often]})
 
     rows = (docs.select("text").mapInArrow(cut, "fragment int, shingles binary")
             .groupBy("fragment").applyInPandas(count, "shingle long, docs long")
             .orderBy(F.desc("docs"), "shingle").limit(most).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64)).astype(np.uint64), bits
+    return np.sort(rows["shingle"].to_numpy(np.int64)).astype(np.uint64), 64 - bits - rest
 
 
 def _least_overlap(percent: int, total: np.ndarray | int):
@@ -79,20 +105,29 @@ def _least_overlap(percent: int, total: np.ndarray | int):
     return -(-percent * total // (100 + percent))
 
 
-def _starts(docs: DataFrame, words: int, percent: int, common, bits: int) -> DataFrame:
-    """Per document: set size, class (fingerprint of the set) and the start of its ordered set."""
+def _starts(docs: DataFrame, words: int, percent: int, common, cut_off: int) -> DataFrame:
+    """Per document: set size, class (fingerprint of the set) and the start of its ordered set.
+
+    A task gives the start only for the first document of a class that it
+    meets, so that many copies of one text do not crowd its shingles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = common.value
+        often, met = common.value, set()
         for batch in batches:
             for piece in pieces(batch):
                 sizes, classes, starts = [], [], []
-                for one in shingle_sets(split_words(piece.column("text")), words):
+                named = piece.column("doc_id").is_valid().to_pylist()
+                for known, one in zip(named, shingle_sets(split_words(piece.column("text")), words), strict=True):
                     n = len(one)
                     sizes.append(n)
-                    classes.append(int(mix(mix(one).sum(keepdims=True) + np.uint64(n)).astype(np.int64)[0]))
+                    classes.append(_class_of(one))
+                    if not known or classes[-1] in met:
+                        starts.append(np.zeros(0, np.int64))
+                        continue
+                    met.add(classes[-1])
                     if len(often) and n:
-                        short = one >> np.uint64(32 - bits)
+                        short = one >> np.uint64(cut_off)
                         at = np.minimum(np.searchsorted(often, short), len(often) - 1)
                         late = often[at] == short
                         one = np.concatenate([one[~late], one[late]])
@@ -106,38 +141,45 @@ def _starts(docs: DataFrame, words: int, percent: int, common, bits: int) -> Dat
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, class long, start array<long>")
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int,
-           fragments: int, scratch: Scratch) -> DataFrame:
-    """Those pairs (a, b, n_a, n_b) of classes whose sets overlap enough, compared in full."""
-    spark = pairs.sparkSession
-    pairs = scratch.store(pairs)
-    # Pairs of two blocks of classes are compared together, so that a set travels once for many pairs.
-    count = pairs.count()
-    blocks, groups = max(1, int(count ** 0.5) >> 4), max(1, count >> 13)
-    group = F.pmod(F.xxhash64(bucket("a", blocks), bucket("b", blocks)), F.lit(groups)).cast("int")
-    pairs_in = pairs.select(group.alias("g"), "a", "b")
-    wanted = pairs_in.select(F.col("g").alias("g"), F.explode(F.array("a", "b")).alias("class")).distinct()
-    # One document of each class, once for every group that compares it.
-    chosen = scratch.store(classes.join(wanted, "class").groupBy("g", "class").agg(F.min("doc_id").alias("doc_id")))
-    ids = broadcast_value(spark, IdFilter(chosen, "doc_id"))
+def _sets(docs: DataFrame, wanted: DataFrame, words: int, fragments: int) -> DataFrame:
+    """Join ``wanted`` (doc_id, class and more) with the sets of these documents, cut into hash ranges."""
+    ids = broadcast_value(docs.sparkSession, IdFilter(wanted, "doc_id"))
+    edges = (np.arange(1, fragments) * (2 ** 64 / fragments)).astype(np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = ids.value
         for batch in batches:
-            batch = batch.filter(pa.array(keep.has(batch.column("doc_id").fill_null(-1).to_numpy())))
+            known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(known & keep.has(batch.column("doc_id").fill_null(0).to_numpy())))
             for piece in pieces(batch):
-                rows, parts, blobs = [], [], []
-                for doc_id, one in zip(piece.column("doc_id").to_pylist(),
-                                       shingle_sets(split_words(piece.column("text")), words), strict=True):
-                    bounds = np.searchsorted(one, (np.arange(1, fragments) * (2 ** 64 // fragments)).astype(np.uint64)
-                                             if fragments > 1 else np.zeros(0, np.uint64))
-                    for part, values in enumerate(np.split(one, bounds)):
-                        rows.append(doc_id)
-                        parts.append(part)
-                        blobs.append(values.tobytes())
+                rows = [(doc_id, _class_of(one), part, values.tobytes())
+                        for doc_id, one in zip(piece.column("doc_id").to_pylist(),
+                                               shingle_sets(split_words(piece.column("text")), words), strict=True)
+                        for part, values in enumerate(np.split(one, np.searchsorted(one, edges)))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.int64()), pa.array(parts, pa.int32()), pa.array(blobs, pa.binary())],
-                    names=["doc_id", "fragment", "shingles"])
+                    [pa.array(column, kind) for column, kind in
+                     zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
+                    names=["doc_id", "class", "fragment", "shingles"])
+
+    return (docs.select("doc_id", "text")
+            .mapInArrow(cut, "doc_id long, class long, fragment int, shingles binary")
+            .join(wanted, ["doc_id", "class"]))
+
+
+def _links(pairs: DataFrame, chosen: DataFrame, docs: DataFrame, words: int, percent: int,
+           fragments: int, scratch: Scratch) -> DataFrame:
+    """Those pairs (a, b, n_a, n_b) of classes whose sets overlap enough, compared in full.
+
+    The partners of one b are compared together, so that sets travel few times;
+    many partners are dealt over several groups.
+    """
+    pairs = scratch.store(pairs)
+    groups = 1 + (pairs.agg(F.sum("n_a")).first()[0] or 0) // BLOCK_SHINGLES
+    load = pairs.groupBy("b").agg(F.expr(f"1 + sum(n_a) div {BLOCK_SHINGLES}").alias("shares"))
+    group = F.pmod(F.xxhash64("b", F.expr("pmod(xxhash64(a), shares)")), F.lit(groups))
+    pairs_in = scratch.store(pairs.join(load, "b").select(group.alias("g"), "a", "b"))
+    wanted = scratch.store(pairs_in.select("g", F.explode(F.array("a", "b")).alias("class")).distinct()
+                           .join(chosen, "class"))
 
     def overlaps(sets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         values = {c: np.frombuffer(b, np.uint64) for c, b in zip(sets["class"], sets["shingles"], strict=True)}
@@ -153,15 +195,68 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
                 found[i] = (marks[np.minimum(np.searchsorted(marks, other), len(marks) - 1)] == other).sum()
         return pd.DataFrame({"a": left, "b": right, "common": found})
 
-    sets = (docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, fragment int, shingles binary")
-            .join(chosen, "doc_id").select("g", "fragment", "class", "shingles"))
-    cuts = pairs_in.select(F.col("g").alias("g"), "a", "b", F.explode(F.lit(list(range(fragments)))).alias("fragment"))
+    sets = _sets(docs, wanted, words, fragments).select("g", "fragment", "class", "shingles")
+    cuts = pairs_in.select("g", "a", "b", F.explode(F.lit(list(range(fragments)))).alias("fragment"))
     partial = (sets.groupBy("g", "fragment").cogroup(cuts.groupBy("g", "fragment"))
                .applyInPandas(overlaps, "a long, b long, common long"))
     total = partial.groupBy("a", "b").agg(F.sum("common").alias("common")).join(pairs, ["a", "b"])
     return scratch.store(total.where(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b"))
 
 
+def _crowd_links(crowd: DataFrame, chosen: DataFrame, docs: DataFrame, words: int, percent: int,
+                 scratch: Scratch) -> DataFrame:
+    """Links (a, b) that connect all similar sets among the holders of crowded shingles.
+
+    ``crowd`` has shingle, holders, class and n.  Each class goes to a block of
+    its most crowded shingle; two blocks that share a crowded shingle are
+    compared whole.  Of the links found there, only enough to connect the same
+    sets are returned, at most one for each set.
+    """
+    crowd = scratch.store(crowd)
+    homes = crowd.groupBy("class", "n").agg(F.max(F.struct("holders", "shingle")).alias("home"))
+    loads = homes.groupBy("home").agg(F.expr(
+        f"1 + greatest(count(*) div {BLOCK_SETS}, sum(n) div {BLOCK_SHINGLES})").alias("shares"))
+    blocks = scratch.store(homes.join(loads, "home").select(
+        "class", F.xxhash64("home.shingle", F.expr("pmod(xxhash64(class), shares)")).alias("block")))
+    held = scratch.store(crowd.join(blocks, "class").select("shingle", "block").distinct())
+    meet = (held.withColumnRenamed("block", "p").join(held.withColumnRenamed("block", "q"), "shingle")
+            .where("p <= q").select("p", "q").distinct())
+    sides = meet.select("p", "q", F.explode(F.array_distinct(F.array("p", "q"))).alias("block"))
+    wanted = scratch.store(sides.join(blocks, "block").join(chosen, "class"))
+
+    def compare(sets: pd.DataFrame) -> pd.DataFrame:
+        sets = sets.drop_duplicates("class")
+        left, right = sets[sets["block"] == sets["p"]], sets[sets["block"] == sets["q"]]
+        values = [[np.frombuffer(b, np.uint64) for b in side["shingles"]] for side in (left, right)]
+        sizes = [np.array([len(v) for v in side], np.int64) for side in values]
+        tokens = [np.concatenate([*side, np.zeros(0, np.uint64)]) for side in values]
+        owners = [np.repeat(np.arange(len(n)), n) for n in sizes]
+        both = np.intersect1d(*tokens)
+        common = np.zeros((len(left), len(right)), np.int64)
+        for at in range(0, len(both), FRAGMENT_COLUMNS):
+            part, marks = both[at:at + FRAGMENT_COLUMNS], []
+            for n, token, owner in zip(sizes, tokens, owners, strict=True):
+                column = np.minimum(np.searchsorted(part, token), len(part) - 1)
+                inside = part[column] == token
+                mark = np.zeros((len(n), len(part)), np.float32)
+                mark[owner[inside], column[inside]] = 1
+                marks.append(mark)
+            common += (marks[0] @ marks[1].T).astype(np.int64)
+        near = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        a, b = left["class"].to_numpy(np.int64), right["class"].to_numpy(np.int64)
+        last = np.iinfo(np.int64).max
+        low_a, low_b, before = a, b, None
+        while before is None or (low_a != before).any():
+            before = low_a
+            low_b = np.minimum(low_b, np.where(near, low_a[:, None], last).min(0, initial=last))
+            low_a = np.minimum(low_a, np.where(near, low_b, last).min(1, initial=last))
+        found = pd.DataFrame({"a": np.concatenate([a, b]), "b": np.concatenate([low_a, low_b])})
+        return found[found["a"] != found["b"]].drop_duplicates()
+
+    return scratch.store(_sets(docs, wanted, words, 1).select("p", "q", "block", "class", "shingles")
+                         .groupBy("p", "q").applyInPandas(compare, "a long, b long"))
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, common_at: int = 50,
                        most_common: int = 1 << 20, fragments: int = 4) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
@@ -177,40 +272,47 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, commo
     """
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark, "ngram-join")
-    common, bits = _common_shingles(docs, words, common_at, most_common)
-    table = scratch.store(_starts(docs, words, percent, broadcast_value(spark, common), bits))
-    classes = table.where("n > 0").select("class", "doc_id")
-
-    postings = table.select(F.explode("start").alias("shingle"), "class", "n")
-    shared = (postings.groupBy("shingle").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
-              .where("hub != last").select("shingle", "hub"))
+    common, cut_off = _common_shingles(docs, words, common_at, most_common)
+    table = scratch.store(_starts(docs, words, percent, broadcast_value(spark, common), cut_off))
+    # One document stands for each class.
+    chosen = scratch.store(table.where("n > 0 AND doc_id IS NOT NULL").groupBy("class")
+                           .agg(F.min("doc_id").alias("doc_id")))
+
+    # Both uses read the same columns, so Spark shuffles the postings once.
+    postings = table.select(F.explode("start").alias("shingle"), "class", "n").repartition("shingle")
+    shared = (postings.groupBy("shingle")
+              .agg(F.min(F.struct("class", "n")).alias("hub"), F.max("class").alias("last"))
+              .where("hub.class != last").select("shingle", F.col("hub.class").alias("hub"), F.col("hub.n").alias("n_b")))
     met = scratch.store(postings.join(shared, "shingle").distinct())
-    sizes = met.select(F.col("class").alias("hub"), F.col("n").alias("n_b")).distinct()
 
     close = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    to_hub = (met.where("class != hub").groupBy("class", "n", "hub").agg(F.count("*").alias("seen"))
-              .join(sizes, "hub").withColumnRenamed("n", "n_a").where(close).where("10 * seen >= n_a")
+    to_hub = (met.where("class != hub").withColumnRenamed("n", "n_a").where(close)
+              .groupBy("class", "n_a", "hub", "n_b").agg(F.count("*").alias("seen")).where("10 * seen >= n_a")
               .select(F.col("class").alias("a"), F.col("hub").alias("b"), "n_a", "n_b"))
-    first = _links(to_hub, classes, docs, words, percent, fragments, scratch)
+    first = _links(to_hub, chosen, docs, words, percent, fragments, scratch)
     joined = components(first, scratch)
 
-    apart = met.drop("hub").join(joined.withColumnRenamed("node", "class"), "class", "left").select(
+    apart = met.drop("hub", "n_b").join(joined.withColumnRenamed("node", "class"), "class", "left").select(
         "shingle", "class", "n", F.coalesce("component", "class").alias("component"))
-    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("shingle"))
+    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count("*").alias("holders"))
+             .where("low != high").select("shingle", "holders"))
     apart = scratch.store(apart.join(mixed, "shingle"))
-    left = apart.select("shingle", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    right = apart.select("shingle", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
+    crowded = _crowd_links(apart.where(f"holders > {CROWD}").drop("component"), chosen, docs, words, percent, scratch)
+    few = apart.where(f"holders <= {CROWD}")
+    left = few.select("shingle", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
+    right = few.select("shingle", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
     # What two sets can share beyond the compared starts is bounded by the longer rest.
+    # Pairs that share a crowded shingle too were compared with the blocks.
     rest = f"cast(ceil({percent} * greatest(n_a, n_b) / 100) AS long) - 1"
     across = (left.join(right, "shingle").where("a > b AND c_a != c_b").where(close)
               .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("seen"))
               .where(f"100 * (seen + {rest}) >= {percent} * (n_a + n_b - seen - ({rest}))")
               .select("a", "b", "n_a", "n_b"))
-    second = _links(across, classes, docs, words, percent, fragments, scratch)
+    second = _links(across, chosen, docs, words, percent, fragments, scratch)
 
-    found = components(first.unionByName(second), scratch)
-    named = (classes.groupBy("class").agg(F.min("doc_id").alias("least"))
+    found = components(first.unionByName(second).unionByName(crowded), scratch)
+    named = (chosen.withColumnRenamed("doc_id", "least")
              .join(found.withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))

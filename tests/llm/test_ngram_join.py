@@ -52,3 +52,23 @@ def test_chains_thresholds_and_odd_texts(spark):
         assert components(jaccard_components(docs, common_at=common_at)) == expected
     assert jaccard_components(docs.unionByName(docs)).count() == 2 * len(rows)
     assert jaccard_components(docs.limit(0)).count() == 0
+
+
+def test_crowds_of_similar_sets(spark):
+    """More holders of one passage than are paired one by one, some of them over the threshold."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = {i: f"{passage} " + " ".join(f"t{i // 3 if i % 2 else i}x{j}" for j in range(17 - i % 2)) for i in range(240)}
+    texts |= {300 + i: f"{passage} " + " ".join(f"t{i}x{j}" for j in range(13)) for i in range(4)}
+    expected = brute(texts)
+    assert 1 < len({c for _, c in expected.values()}) < len(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for common_at in (2, 500):
+        assert components(jaccard_components(docs, common_at=common_at)) == expected
+
+
+def test_repeated_and_missing_ids(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, one), (1, two), (2, f"{one} end"), (3, f"{two} end"), (None, f"{one} end"), (None, "never seen with an id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in jaccard_components(docs).collect())
+    assert found == [(0, 1, 0), (0, 37, 1), (1, 36, 1), (1, 36, 1), (2, 37, 1), (3, 37, 1)]
