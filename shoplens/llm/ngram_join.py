@@ -168,16 +168,16 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int, fragments: int) -> Dat
 
 def _links(pairs: DataFrame, chosen: DataFrame, docs: DataFrame, words: int, percent: int,
            fragments: int, scratch: Scratch) -> DataFrame:
-    """Those pairs (a, b, n_a, n_b) of classes whose sets overlap enough, compared in full.
+    """Those pairs (a, b, n_a, n_b, place) of classes whose sets overlap enough, compared in full.
 
-    The partners of one b are compared together, so that sets travel few times;
-    many partners are dealt over several groups.
+    Pairs of one place are compared together, so that sets travel few times;
+    a place with many pairs is dealt over several groups.
     """
     pairs = scratch.store(pairs)
     groups = 1 + (pairs.agg(F.sum("n_a")).first()[0] or 0) // BLOCK_SHINGLES
-    load = pairs.groupBy("b").agg(F.expr(f"1 + sum(n_a) div {BLOCK_SHINGLES}").alias("shares"))
-    group = F.pmod(F.xxhash64("b", F.expr("pmod(xxhash64(a), shares)")), F.lit(groups))
-    pairs_in = scratch.store(pairs.join(load, "b").select(group.alias("g"), "a", "b"))
+    load = pairs.groupBy("place").agg(F.expr(f"1 + sum(n_a) div {BLOCK_SHINGLES}").alias("shares"))
+    group = F.pmod(F.xxhash64("place", F.expr("pmod(xxhash64(a), shares)")), F.lit(groups))
+    pairs_in = scratch.store(pairs.join(load, "place").select(group.alias("g"), "a", "b"))
     wanted = scratch.store(pairs_in.select("g", F.explode(F.array("a", "b")).alias("class")).distinct()
                            .join(chosen, "class"))
 
@@ -288,7 +288,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, commo
     close = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     to_hub = (met.where("class != hub").withColumnRenamed("n", "n_a").where(close)
               .groupBy("class", "n_a", "hub", "n_b").agg(F.count("*").alias("seen")).where("10 * seen >= n_a")
-              .select(F.col("class").alias("a"), F.col("hub").alias("b"), "n_a", "n_b"))
+              .select(F.col("class").alias("a"), F.col("hub").alias("b"), "n_a", "n_b", F.col("hub").alias("place")))
     first = _links(to_hub, chosen, docs, words, percent, fragments, scratch)
     joined = components(first, scratch)
 
@@ -306,9 +306,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, commo
     # Pairs that share a crowded shingle too were compared with the blocks.
     rest = f"cast(ceil({percent} * greatest(n_a, n_b) / 100) AS long) - 1"
     across = (left.join(right, "shingle").where("a > b AND c_a != c_b").where(close)
-              .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("seen"))
+              .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("seen"), F.min("shingle").alias("place"))
               .where(f"100 * (seen + {rest}) >= {percent} * (n_a + n_b - seen - ({rest}))")
-              .select("a", "b", "n_a", "n_b"))
+              .select("a", "b", "n_a", "n_b", "place"))
     second = _links(across, chosen, docs, words, percent, fragments, scratch)
 
     found = components(first.unionByName(second).unionByName(crowded), scratch)
