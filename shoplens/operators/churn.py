@@ -129,7 +129,7 @@ def classification_report(scored: DataFrame, label: str = "churned",
 
 
 def roc_auc(scored: DataFrame, label: str = "churned", score_col: str = "churn_probability",
-            places: int = 3, bucket_count: int = 1024) -> DataFrame:
+            places: int = 3, bucket_count: int | None = None) -> DataFrame:
     """Exact, tie-aware area under the ROC curve, rounded half-up.
 
     AUC = P(score of a random positive > score of a random negative), a tie
@@ -137,7 +137,9 @@ def roc_auc(scored: DataFrame, label: str = "churned", score_col: str = "churn_p
     score.  The running count of negatives below each score is distributed:
     scores fall into ordered buckets, a small table of bucket totals gives
     each bucket its offset, and the running sum is taken within a bucket only.
+    By default there is a bucket for every 65,536 rows, 1,024 at least.
     """
+    bucket_count = bucket_count or max(1024, scored.count() >> 16)
     s = F.col(score_col)
     per_score = (scored.where(s.isNotNull() & F.col(label).isNotNull())
                  .groupBy(s.alias("_s"))

@@ -124,7 +124,7 @@ def _exact_fraction_count(n: Column, fraction: float) -> Column:
 
 
 def stratified_split(df: DataFrame, label: str = "churned", key: str = "customer_id",
-                     test: float = 0.2, seed: int = 42, buckets_bits: int = 10) -> DataFrame:
+                     test: float = 0.2, seed: int = 42, buckets_bits: int | None = None) -> DataFrame:
     """Adds ``split`` ('train' or 'test') with exact, class-proportional sizes.
 
     ``ceil(test * n)`` rows go to test.  Each class gets its proportional share,
@@ -135,8 +135,10 @@ def stratified_split(df: DataFrame, label: str = "churned", key: str = "customer
     The ranking is distributed: rows are bucketed by the top bits of the hash,
     a small table of bucket counts gives each bucket its starting position, and
     rows are ranked only within their (class, bucket).  No class ever lands
-    in a single task.
+    in a single task.  By default a bucket holds at most about 65,536 rows.
     """
+    if buckets_bits is None:
+        buckets_bits = max(10, (df.count() >> 16).bit_length())
     shift = 64 - buckets_bits
     h = F.xxhash64(F.lit(seed), F.col(key))
     ranked = (df.withColumn("_h", h)

@@ -12,6 +12,9 @@ few times per order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from shoplens.functions.money import mean_half_up, money
 from shoplens.sources.tables import ShopTables
 
 VALID_STATUSES = ["completed", "returned", "cancelled"]
+#: Parts into which the orders of one customer id, or of none, are spread for the customer check.
+CUSTOMER_PARTS = 32
 
 
 def _reasons(rules: list[tuple[str, Column]]) -> Column:
@@ -37,7 +42,8 @@ def _known(ids: DataFrame, column: str, flag: str, unique: bool = False) -> Data
     return (keys if unique else keys.distinct()).withColumn(flag, F.lit(True))
 
 
-def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
+def order_items_quarantine(t: ShopTables, store: Callable[[DataFrame], DataFrame] = lambda checked: checked
+                           ) -> tuple[DataFrame, DataFrame]:
     """Split order lines into clean lines (one per item id) and quarantined ones.
 
     Rules, in order: ``repeated`` (the item id occurs more than once),
@@ -45,7 +51,8 @@ def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     (null or not above 0), ``null_subtotal``, ``subtotal_mismatch`` (subtotal
     differs from quantity x unit price).  A price below the list price is a
     discount, not a fault.  Repeated item ids always carry identical rows, so
-    one row per item id represents them all.
+    one row per item id represents them all.  ``store`` may write the checked
+    rows and return them read back, so that both results share one computation.
     """
     # Copies of an item id are identical rows, so they share their order id:
     # grouping by (order_id, item_id) right after the join on order_id reuses
@@ -68,28 +75,32 @@ def order_items_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
         ("subtotal_mismatch", F.col("subtotal").isNotNull() & F.col("quantity").isNotNull()
          & (F.col("subtotal") != F.col("quantity") * F.col("unit_price"))),
     ])
-    flagged = checked.withColumn("reasons", reasons)
+    flagged = store(checked.select(*t.order_items.columns, "copies", reasons.alias("reasons")))
     bad = flagged.where(F.size("reasons") > 0).select("item_id", "order_id", "copies", "reasons")
     good = flagged.where(F.size("reasons") == 0).select(*t.order_items.columns)
     return good, bad
 
 
-def orders_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
+def orders_quarantine(t: ShopTables, store: Callable[[DataFrame], DataFrame] = lambda checked: checked
+                      ) -> tuple[DataFrame, DataFrame]:
     """Split orders into passing rows (status trimmed and lower-cased) and failures.
 
     Rules, in order: ``null_customer``, ``unknown_customer``, ``null_date``,
     ``bad_status`` (null, or not completed/returned/cancelled after trimming
     blanks and lower-casing), ``null_shipping_country``, ``no_lines``.
+    ``store`` works as in ``order_items_quarantine``.
     """
     norm_status = F.lower(F.trim(F.col("status")))
     with_lines = _known(t.order_items, "order_id", "_has_lines")
     # Dangling customer ids are found among the distinct ids first (shared
     # accounts collapse map-side); orders then meet only that set, which
-    # adaptive execution broadcasts when it is small.
+    # adaptive execution broadcasts when it is small.  When it is not, the orders
+    # of a shared account, or of no account, are spread over several tasks.
     dangling = (_known(t.orders, "customer_id", "_unknown_customer")
-                .join(t.customers.select("customer_id"), "customer_id", "left_anti"))
-    checked = (t.orders
-               .join(dangling, "customer_id", "left")
+                .join(t.customers.select("customer_id"), "customer_id", "left_anti")
+                .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1)))))
+    checked = (t.orders.withColumn("_part", F.pmod(F.hash("order_id"), F.lit(CUSTOMER_PARTS)))
+               .join(dangling, ["customer_id", "_part"], "left")
                .join(with_lines, "order_id", "left"))
     reasons = _reasons([
         ("null_customer", F.col("customer_id").isNull()),
@@ -99,7 +110,7 @@ def orders_quarantine(t: ShopTables) -> tuple[DataFrame, DataFrame]:
         ("null_shipping_country", F.col("shipping_country").isNull()),
         ("no_lines", F.col("_has_lines").isNull()),
     ])
-    flagged = checked.withColumn("reasons", reasons)
+    flagged = store(checked.select(*t.orders.columns, reasons.alias("reasons")))
     bad = flagged.where(F.size("reasons") > 0).select("order_id", "reasons")
     good = (flagged.where(F.size("reasons") == 0)
             .withColumn("status", norm_status).select(*t.orders.columns))
@@ -175,42 +186,24 @@ def referential_integrity_report(t: ShopTables, order_updates: DataFrame) -> Dat
     return out
 
 
-def _as_text(df: DataFrame, column: str) -> F.Column:
-    """A text for each different value; instants by microseconds, as local times can repeat."""
-    value = F.col(column)
-    return (F.unix_micros(value) if dict(df.dtypes)[column] == "timestamp" else value).cast("string")
-
-
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct non-null values per column of each table.
 
-    Each table is unpivoted to (column, value-as-text) pairs and grouped once
-    by (column, value); the text form of one column's values is one-to-one,
-    so distinct texts are distinct values.  Partial aggregation collapses
-    frequent values before the shuffle.
+    Every column is grouped by its own typed values.  A scan then reads that
+    column alone, frequent values collapse before the shuffle, and all value
+    counts of a column add up to the table's rows.
     """
     parts = []
     for table_name, df in tables.items():
-        cols = df.columns
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"))
-            for c in cols])).alias("_kv")).select("_kv.*")
-        per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-        # Every column's value counts add up to the table's rows: one pass suffices.
-        per_col = per_value.groupBy("column_name").agg(
-            F.sum("_n").cast("bigint").alias("total_rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
-            F.count("value").cast("bigint").alias("distinct_values"))
-        all_cols = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-        parts.append(all_cols.join(F.broadcast(per_col), "column_name", "left")
-                     .select(F.lit(table_name).alias("table_name"), "column_name",
-                             F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-                             F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
-                             F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for column in df.columns:
+            per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(per_value.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count("value").alias("distinct_values"),
+            ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+                     "total_rows", "nulls", "distinct_values"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def line_price_audit(t: ShopTables) -> DataFrame:

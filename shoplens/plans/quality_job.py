@@ -17,12 +17,29 @@ def write_split(good: DataFrame, bad: DataFrame, out_dir: str, name: str) -> tup
             replace_parquet(bad, os.path.join(out_dir, f"{name}_quarantine")))
 
 
+def split_order_items(t: ShopTables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check the lines once, store them with their reasons, and split the stored rows."""
+    return write_split(*quality.order_items_quarantine(
+        t, lambda checked: replace_parquet(checked, os.path.join(out_dir, "order_items_checked"))), out_dir, "order_items")
+
+
+def split_orders(t: ShopTables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check the orders once, store them with their reasons, and split the stored rows."""
+    return write_split(*quality.orders_quarantine(
+        t, lambda checked: replace_parquet(checked, os.path.join(out_dir, "orders_checked"))), out_dir, "orders")
+
+
+def split_customers(t: ShopTables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Split the customers; their checks need no shuffle, so each side just scans the table."""
+    return write_split(*quality.customers_quarantine(t.customers), out_dir, "customers")
+
+
 def quarantine_all(t: ShopTables, out_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Run the three load-rule checks and store their clean and quarantine tables."""
     return {
-        "order_items": write_split(*quality.order_items_quarantine(t), out_dir, "order_items"),
-        "orders": write_split(*quality.orders_quarantine(t), out_dir, "orders"),
-        "customers": write_split(*quality.customers_quarantine(t.customers), out_dir, "customers"),
+        "order_items": split_order_items(t, out_dir),
+        "orders": split_orders(t, out_dir),
+        "customers": split_customers(t, out_dir),
     }
 
 

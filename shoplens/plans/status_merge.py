@@ -13,9 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import shared_dir
-
-REWRITE_ATTEMPTS = 3
+from shoplens.sources.sinks import read_version, write_version
 
 
 def latest_events(updates: DataFrame) -> DataFrame:
@@ -49,27 +47,15 @@ def merge_status_feed(orders: DataFrame, updates: DataFrame) -> tuple[DataFrame,
 
 def apply_status_feed(spark: SparkSession, orders_path: str, updates: DataFrame,
                       unknown_path: str) -> DataFrame:
-    """Merge the feed into the Parquet orders table at ``orders_path``, in place.
+    """Merge the feed into the versioned orders table at ``orders_path``.
 
-    The merged rows are checkpointed to the shared folder first, so the
-    rewrite of ``orders_path`` never reads the files it replaces.  A rewrite
-    that fails part-way (lost executors beyond Spark's task retries) is
-    repeated from that checkpoint, never from the half-written table.  Events
-    for unknown orders are set aside at ``unknown_path``.
+    The merged rows become the table's next version, so a job that dies
+    half-way leaves the old version in place.  Events for unknown orders are
+    set aside at ``unknown_path``.
     """
-    shared_dir(spark)
-    orders = spark.read.parquet(orders_path)
-    merged, unknown = merge_status_feed(orders, updates)
+    merged, unknown = merge_status_feed(read_version(spark, orders_path), updates)
     unknown.write.mode("overwrite").parquet(unknown_path)
-    frozen = merged.checkpoint(eager=True)
-    for attempt in range(1, REWRITE_ATTEMPTS + 1):
-        try:
-            frozen.write.mode("overwrite").parquet(orders_path)
-            break
-        except Exception:
-            if attempt == REWRITE_ATTEMPTS:
-                raise
-    return spark.read.parquet(orders_path)
+    return write_version(merged, orders_path)
 
 
 def status_upsert_paths(root: str) -> tuple[str, str]:

@@ -18,7 +18,7 @@ from shoplens.operators import (churn, customers, dashboard, features, models, p
                                 quality, sales, trends)
 from shoplens.plans import churn_job, load, models_job, quality_job, status_merge
 from shoplens.session import output_path
-from shoplens.sources.sinks import read_stored
+from shoplens.sources.sinks import read_stored, write_version
 from shoplens.streaming import feeds
 from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
                                      read_shop_tables, table_path)
@@ -227,20 +227,17 @@ def churn_model_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_items_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean and quarantined order lines; return the quarantine table."""
-    good, bad = quality.order_items_quarantine(read_shop_tables(spark, folder))
-    return quality_job.write_split(good, bad, _job_dir(spark, "quality", folder), "order_items")[1]
+    return quality_job.split_order_items(read_shop_tables(spark, folder), _job_dir(spark, "quality", folder))[1]
 
 
 def orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store passing orders (status normalised) and failures; return the failures."""
-    good, bad = quality.orders_quarantine(read_shop_tables(spark, folder))
-    return quality_job.write_split(good, bad, _job_dir(spark, "quality", folder), "orders")[1]
+    return quality_job.split_orders(read_shop_tables(spark, folder), _job_dir(spark, "quality", folder))[1]
 
 
 def customers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store passing and failing customer records; return the failures."""
-    good, bad = quality.customers_quarantine(read_shop_tables(spark, folder).customers)
-    return quality_job.write_split(good, bad, _job_dir(spark, "quality", folder), "customers")[1]
+    return quality_job.split_customers(read_shop_tables(spark, folder), _job_dir(spark, "quality", folder))[1]
 
 
 def order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,9 +506,9 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the orders into a table and merge the change feed into it in place."""
+    """Copy the orders into a versioned table and merge the change feed into it."""
     root = _job_dir(spark, "status_upsert", folder)
     orders_path, unknown_path = status_merge.status_upsert_paths(root)
-    read_shop_tables(spark, folder).orders.write.mode("overwrite").parquet(orders_path)
+    write_version(read_shop_tables(spark, folder).orders, orders_path)
     return status_merge.apply_status_feed(spark, orders_path, read_order_updates(spark, folder),
                                           unknown_path)

@@ -41,6 +41,29 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
+def finished_versions(spark: SparkSession, root: str, prefix: str = "version-") -> list[int]:
+    """Ascending numbers of the tables ``<root>/<prefix><number>`` whose write has finished."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(root, f"{prefix}*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(status.getPath().getParent().getName()[len(prefix):]) for status in found or [])
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``root``; return it read back.
+
+    Readers see the new version only once it is complete, so a failed write
+    leaves the table as it was.  Earlier versions stay for running readers;
+    remove them when none needs them.
+    """
+    number = max(finished_versions(df.sparkSession, root), default=0) + 1
+    return replace_parquet(df, f"{root}/version-{number}")
+
+
+def read_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of the table at ``root``."""
+    return spark.read.parquet(f"{root}/version-{finished_versions(spark, root)[-1]}")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model that is recomputed whenever it is read (a temporary view)."""
     df.createOrReplaceTempView(name)

@@ -23,10 +23,10 @@ def test_split_sizes_are_exact_and_stratified(spark, sf001):
     assert split.select("customer_id").distinct().count() == n == split.count()
 
 
-def test_split_does_not_depend_on_partitioning(spark, sf001):
+def test_split_does_not_depend_on_partitions_or_buckets(spark, sf001):
     base = reports.churn_base_features(spark, sf001).select("customer_id", "churned")
     a = features.stratified_split(base.repartition(3)).collect()
-    b = features.stratified_split(base.repartition(11, "churned")).collect()
+    b = features.stratified_split(base.repartition(11, "churned"), buckets_bits=3).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
