@@ -209,6 +209,9 @@ def encode_texts(docs: DataFrame, folder: str | None = None, file: str = WORD_FI
                     [part.column("doc_id"),
                      pa.array([b"".join(model.encode(t or "")) for t in part.column("text").to_pylist()], pa.binary())],
                     names=["doc_id", "ids"])
+        # The Python process lives on for other jobs, which need the memory.
+        model.cache.clear()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -225,6 +228,7 @@ def decode_ids(encoded: DataFrame, folder: str | None = None, file: str = WORD_F
                 texts = ["".join(model.decode(ids or b"")) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["doc_id", "ids", "text"])
+        pa.default_memory_pool().release_unused()
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
