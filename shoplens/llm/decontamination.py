@@ -1,9 +1,8 @@
 """Find training passages that copy benchmark items, edited copies included.
 
 Word n-grams of the items are seeds.  One pass over the documents cuts out
-the passages around seed hits.  Each item keeps its seeds that are rarest in
-the corpus, and passages that hold one of them are aligned with the item by
-the Smith-Waterman method, word by word.
+the passages around seed hits.  Every passage is aligned with each item that
+shares a seed with it by the Smith-Waterman method, word by word.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import IdFilter, Scratch, broadcast_value
@@ -81,8 +80,7 @@ def _passages(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
         run, "doc_id long, first_word long, text string, seeds array<long>")
 
 
-def contaminated(docs: DataFrame, items: DataFrame, n: int = 4, seeds_per_item: int = 32,
-                 threshold: float = 0.5) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, n: int = 4, threshold: float = 0.5) -> DataFrame:
     """Pairs of documents and the benchmark items that they copy: doc_id, item_id, first_word, score.
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns
@@ -97,11 +95,8 @@ def contaminated(docs: DataFrame, items: DataFrame, n: int = 4, seeds_per_item:
     seeds = scratch.store(_seeds(items, n))
     passages = scratch.store(_passages(docs, seeds, n))
     hits = passages.select("doc_id", "first_word", F.explode(F.array_distinct("seeds")).alias("seed"))
-    found = hits.groupBy("seed").agg(F.count("*").alias("uses"))
-    order = Window.partitionBy("item_id").orderBy(F.coalesce("uses", F.lit(0)), "seed")
-    rare = (seeds.join(found, "seed", "left").withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= seeds_per_item).select("item_id", "seed"))
-    pairs = hits.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+    # An edit breaks any of an item's seeds, so all of them count.
+    pairs = hits.join(seeds, "seed").select("doc_id", "first_word", "item_id").distinct()
     item_texts = items.select("item_id", F.col("text").alias("item_text")).distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

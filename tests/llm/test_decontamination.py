@@ -35,3 +35,14 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_left_alone(spark):
     assert found[1] == (7, 1.0) and 0.6 < found[2][1] < 1
     assert contaminated(docs.limit(0), items).count() == 0
     assert contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_evenly_edited_copy_of_a_long_item_is_found(spark):
+    # An invented item of 55 words; in its copy every sixth word is replaced.
+    words = [f"word{i}" for i in range(55)]
+    edited = [f"other{i}" if i % 6 == 5 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, f"{FILL} {' '.join(edited)} {FILL}"), (2, " ".join(words))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in contaminated(docs, items).collect()}
+    assert set(found) == {1, 2} and found[2] == 1.0
+    assert found[1] == brute(words, edited) > 0.7
