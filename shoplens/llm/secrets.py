@@ -15,8 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 CONTEXT_CHARS = 40
+#: The text before a place and after it.  A lookbehind tries short spans first and counts some characters twice.
+BEFORE = rf"(?<=((?s:\A.{{0,{2 * CONTEXT_CHARS}}}|.{{{CONTEXT_CHARS}}})))"
+AFTER = rf"(?=((?s:.{{0,{CONTEXT_CHARS}}})))"
+#: Groups: before, candidate, after.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[A-Za-z0-9+/_-]{16})" + BEFORE
+             + r"([A-Za-z0-9+/_-]{16,}={0,2})" + AFTER)
 
 #: Words that make up file names and identifiers rather than keys.
 KNOWN_WORDS = ("access|account|admin|api|app|archive|backup|base|build|cache|client|code|config|copy|data|date|default|"
@@ -100,29 +105,34 @@ def train_filter(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows.select("features", "label"))
 
 
+def _places(text: str) -> Column:
+    """Different places of all candidates: before, candidate and after."""
+    groups = [F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(i)).alias(name)
+              for i, name in enumerate(["before", "candidate", "after"], 1)]
+    return F.array_distinct(F.arrays_zip(*groups))
+
+
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None = None,
                  threshold: float = 0.5) -> DataFrame:
     """Every different candidate of every whole text, with the forest's decision.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns
     doc_id, candidate, first_char (from 1), places (how often the text holds
-    it), probability and is_secret.  Null and empty texts have no candidates.
-    Repeated rows give repeated findings.
+    it), probability and is_secret.  The forest judges each place by the words
+    around it, and the most suspicious place decides.  Null and empty texts
+    have no candidates.  Repeated rows give repeated findings.
     """
     model = model or train_filter(made_findings(docs.sparkSession))
-    candidates = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    found = (docs.select("doc_id", "text", F.explode(candidates).alias("candidate"))
-             .withColumn("first_char", F.expr("locate(candidate, text)")))
-    start = F.greatest(F.col("first_char") - CONTEXT_CHARS, F.lit(1))
+    found = (docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+             .select("row", "doc_id", "text", F.explode(_places("text")).alias("place"))
+             .select("row", "doc_id", "text", "place.*"))
     found = found.select(
-        "doc_id", "candidate", "first_char",
-        F.substring("text", start, F.col("first_char") - start).alias("before"),
-        F.substring("text", F.col("first_char") + F.length("candidate"), F.lit(CONTEXT_CHARS)).alias("after"),
+        "row", "doc_id", "candidate", "before", "after", F.expr("locate(candidate, text)").alias("first_char"),
         ((F.length("text") - F.length(F.replace("text", "candidate"))) / F.length("candidate")).cast("int").alias("places"))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(describe(found))
-    return model.transform(rows).select(
-        "doc_id", "candidate", "first_char", "places", vector_to_array("probability")[1].alias("probability")).withColumn(
-        "is_secret", F.col("probability") >= threshold)
+    return (model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+            .groupBy("row", "doc_id", "candidate", "first_char", "places").agg(F.max("probability").alias("probability"))
+            .drop("row").withColumn("is_secret", F.col("probability") >= threshold))
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<secret>") -> DataFrame:
