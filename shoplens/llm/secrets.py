@@ -1,9 +1,9 @@
 """Find credentials in texts and tell them from look-alikes with a random forest.
 
-Candidates are long runs of key characters that hold a digit.  The forest
-judges each by its length, its changes between kinds of characters, how much
-of it is made of known words, whether it is part of a path, and the words
-around it.  It is trained on labelled findings; a set made by rule comes with
+Candidates are long runs of key characters that hold a digit, and any value
+assigned after a word such as password.  The forest judges each by its length,
+its kinds of characters and their changes, how much of it is made of known
+words, whether it is part of a path or of code, and the words around it.  It is trained on labelled findings; a set made by rule comes with
 the library, and triaged findings of one's own can replace it.
 """
 
@@ -22,6 +22,11 @@ AFTER = rf"(?=((?s:.{{0,{CONTEXT_CHARS}}})))"
 #: Groups: before, candidate, after.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[A-Za-z0-9+/_-]{16})" + BEFORE
              + r"([A-Za-z0-9+/_-]{16,}={0,2})" + AFTER)
+#: The same groups.  Only the name and sign are used up, so a value may itself hold the next name.
+ASSIGNED = (r"(?i)(?:(?:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth|signature)"
+            r"[\w.-]{0,40}[\"'\]]{0,2}\s{0,4}(?:=>|:=|=|:)\s{0,4}(?:(?:bearer|basic)\s{1,4})?|\bbearer\s{1,4})[\"']?" + BEFORE
+            + r"(?=((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<![\"'])[^\s\"']\S*(?<![,;.:)\]}>\"'])|[^\s\"']+)"
+            + AFTER + ")")
 
 #: Words that make up file names and identifiers rather than keys.
 KNOWN_WORDS = ("access|account|admin|api|app|archive|backup|base|build|cache|client|code|config|copy|data|date|default|"
@@ -31,8 +36,15 @@ KNOWN_WORDS = ("access|account|admin|api|app|archive|backup|base|build|cache|cli
                "value|version|web|your")
 SECRET_WORDS = "token|secret|passw|api.?key|access.?key|private|credential|bearer|auth|signature"
 HARMLESS_WORDS = "commit|sha-?\\d|md5|checksum|digest|etag|revision|uuid|guid|build|version|href|src|http|image"
-FEATURES = ["size", "digits", "capitals", "changes", "variety", "words", "path", "secret_near", "harmless_near",
-            "assigned", "quoted"]
+#: Values that stand for a missing or later one, and common words of prose.
+PLAIN_WORDS = ("none|null|nil|true|false|yes|no|required|optional|string|str|int|bool|bytes|undefined|empty|missing|"
+               "invalid|expired|unknown|hidden|redacted|changeme|bearer|basic|token|secret|password|key|the|a|an|and|or|"
+               "it|is|are|was|be|to|of|in|on|for|with|from|this|that|these|we|you|i|he|she|they|never|always|not|all|"
+               "must|should|can|see|use|enter|how|what|when|why|who|where|if|as|at|by|one|two|new|old|my|our|their")
+#: Expressions and placeholders that a program fills in.
+CODE = r"^[\w.]*\w[(\[]|^[$%]?[{<(]|^\$\w|^%\w|^(self|os|args|config|settings|process|env|request|this)\."
+FEATURES = ["size", "digits", "capitals", "symbols", "changes", "variety", "words", "code", "path", "secret_near",
+            "harmless_near", "assigned", "quoted"]
 
 
 def describe(found: DataFrame) -> DataFrame:
@@ -47,10 +59,12 @@ def describe(found: DataFrame) -> DataFrame:
     path = candidate.contains("/") & ~candidate.rlike("[+=]") | F.col("before").rlike(r"[/\\.]$") | F.col("after").rlike(
         r"^[/\\]|^\.[a-z]{2,4}\b")
     return found.withColumns({
-        "size": size, "digits": share("[0-9]"), "capitals": share("[A-Z]"),
+        "size": size, "digits": share("[0-9]"), "capitals": share("[A-Z]"), "symbols": share(r"[^\w\s/-]"),
         "changes": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "variety": F.size(F.array_distinct(F.split(candidate, ""))) / F.least(size, F.lit(16.0)),
-        "words": covered / size, "path": path.cast("double"),
+        "words": F.when(F.lower(candidate).rlike(f"^({PLAIN_WORDS})$"), 1.0).otherwise(covered / size),
+        "code": candidate.rlike(CODE).cast("double"),
+        "path": path.cast("double"),
         "secret_near": before.rlike(SECRET_WORDS).cast("double"),
         "harmless_near": before.rlike(HARMLESS_WORDS).cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$|bearer\s+$").cast("double"),
@@ -58,7 +72,7 @@ def describe(found: DataFrame) -> DataFrame:
 
 
 def made_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """Labelled findings made by rule from hashes; none of the keys is real.
+    """Labelled findings made by rule from hashes, ``rows`` of each kind; none of the keys is real.
 
     Columns: before, candidate, after and label (1.0 for a credential).
     """
@@ -93,11 +107,34 @@ def made_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
                  .when(kind == 7, F.concat_ws("/", word("d"), word("e"), name))
                  .when(kind == 8, F.lpad(F.abs(F.xxhash64("id")).cast("string"), 16, "4"))
                  .otherwise(F.concat(F.repeat(pick("letter", "x", "0", "ab", "your", "1234"), 5 + draw("times", 9)), number)))
-    return (spark.range(0, rows, numPartitions=4)
+    keys = (spark.range(0, rows, numPartitions=4)
             .select(F.concat(filler, lead).alias("before"), candidate.alias("candidate"),
                     pick("after", "\"", " ", "", "'\n", " and", ".html").alias("after"), real.cast("double").alias("label"))
             .where(F.length("candidate") >= 16))
 
+    # Values assigned after a secret word: passwords of any make, and what else stands in such places.
+    letters = F.translate(F.substring(digest, F.lit(1), 5 + draw("letters", 11)), "0123456789", "ghiklmnopr")
+    capital = F.initcap(letters)
+    symbol = pick("symbol", "!", ".", "$", "@", "#", "&", "*", "?", "%", "-", "_", "+")
+    password = F.element_at(F.array(
+        letters, capital, F.concat(letters, number), F.concat(capital, symbol, number), F.concat(letters, symbol, capital),
+        F.concat(F.substring(mixed, 1, 5), symbol, F.substring(mixed, 6, 6), symbol), F.substring(mixed, F.lit(1), 6 + draw("short", 10)),
+        F.concat(F.lower(letters), F.lit(" "), F.reverse(letters), F.lit(" "), word("e"))), draw("make", 8) + 1)
+    plain = F.element_at(F.split(F.lit(PLAIN_WORDS), r"\|"), draw("plain", PLAIN_WORDS.count("|") + 1) + 1)
+    unreal = F.element_at(F.array(
+        plain, F.initcap(plain), word("f"), F.concat_ws("_", word("f"), word("g")),
+        F.concat(pick("object", "os.environ[", "get_", "self.", "config.", "args.", "settings."), word("f"), pick("call", "(", "()", "", "]")),
+        F.concat(pick("open", "${", "{{", "<", "$", "%("), word("f"), pick("close", "}", "}}", ">", "", ")s")),
+        F.repeat(pick("letter", "x", "*", ".", "0", "-"), 3 + draw("times", 9))), draw("unreal", 7) + 1)
+    good = draw("good", 2) == 1
+    owner = F.concat(filler, pick("owner", "", "my_", "db_", "user "), pick(
+        "name", "password", "passwd", "token", "secret", "auth", "PASSWORD", "api_key", "credentials"))
+    quote = pick("quote", "", "\"", "'")
+    values = spark.range(0, rows, numPartitions=4).select(
+        F.concat(owner, pick("equals", " = ", "=", ": ", ":"), quote).alias("before"), F.when(good, password).otherwise(unreal).alias("candidate"),
+        F.concat(quote, pick("end", "", " ", "\n", " and")).alias("after"), good.cast("double").alias("label"))
+    return keys.unionAll(values.where(F.length("candidate") > 0))
+
 
 def train_filter(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 9) -> RandomForestClassificationModel:
     """Fit the forest on labelled findings (before, candidate, after, label)."""
@@ -107,9 +144,10 @@ def train_filter(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int
 
 def _places(text: str) -> Column:
     """Different places of all candidates: before, candidate and after."""
-    groups = [F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(i)).alias(name)
-              for i, name in enumerate(["before", "candidate", "after"], 1)]
-    return F.array_distinct(F.arrays_zip(*groups))
+    found = [F.arrays_zip(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(i)).alias(name)
+                            for i, name in enumerate(["before", "candidate", "after"], 1)))
+             for pattern in (CANDIDATE, ASSIGNED)]
+    return F.array_distinct(F.concat(*found))
 
 
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None = None,
