@@ -7,7 +7,8 @@ def test_each_speaker_becomes_the_assistant(spark):
             (1, 300, "cleo", "Late"), (2, None, None, None), (None, 0, "dan", "alone")]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, speaker string")
     found = {(r.conv_id, r.part, r.speaker): r for r in speaker_views(turns).collect()}
-    assert set(found) == {(1, 0, "ann"), (1, 0, "ben"), (1, 1, "cleo"), (2, 0, "unknown"), (None, 0, "dan")}
+    assert set(found) == {*((1, part, name) for part in (0, 1) for name in ("ann", "ben", "cleo")),
+                          (2, 0, "unknown"), (None, 0, "dan")}
     ben = found[1, 0, "ben"]
     assert [tuple(m) for m in ben.messages] == [
         ("system", None, "Be kind.", False), ("user", "ann", "Hello", False), ("assistant", None, "Hi Ann", True)]
@@ -15,6 +16,9 @@ def test_each_speaker_becomes_the_assistant(spark):
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHello<|im_end|>\n"
         "<|im_start|>assistant\nHi Ann<|im_end|>\n")
     assert [s.text for s in ben.segments if s.trained] == ["Hi Ann<|im_end|>"]
+    late = [("system", None, "Be kind.", False), ("user", "cleo", "Late", False)]
+    assert [tuple(m) for m in found[1, 1, "ben"].messages] == late
+    assert [tuple(m) for m in found[1, 1, "cleo"].messages] == [late[0], ("assistant", None, "Late", True)]
     assert speaker_views(turns.limit(0)).count() == 0
 
 
