@@ -1,14 +1,14 @@
-"""Find licence notices: named phrases, and text blocks that contain a known notice.
+"""Find licence notices: named phrases, and runs of words that contain a known notice.
 
-Notices are sets of words.  A block of text matches when it holds the share
-``containment`` of a notice's words.  The words are ordered by how often the
-corpus uses them, and a match must then hold one of the notice's few rarest
-words, so only blocks around such words are compared.
+Notices are sets of words.  A run of words matches when it holds the share
+``containment`` of a notice's words, all words that tell the notice from
+similar ones, and none that belong to another licence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,103 +19,190 @@ from shoplens.llm.words import PUNCTUATION, Words, pieces, split_words
 #: Phrases that name a licence, and its label.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Opening words of well-known licence notices, and the label each one gives.
-NOTICES = {
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
-    "this work is licensed under the gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "licensed under the apache license version 2 0": "apache",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under a creative commons attribution license": "cc-by",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "this is free and unencumbered software released into the public domain": "unlicense",
-}
-BLOCK_WORDS = 64
+class Notice(NamedTuple):
+    """A licence notice in plain words, with words that a match must hold and words that it must not."""
+
+    label: str
+    text: str
+    needed: str
+    barred: str = ""
+
+
+#: Well-known licence notices in full, then their opening words and short forms.
+NOTICES = [
+    Notice("gpl",
+           "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+           "general public license as published by the free software foundation either version 3 of the license "
+           "or at your option any later version this program is distributed in the hope that it will be useful "
+           "but without any warranty without even the implied warranty of merchantability or fitness for a "
+           "particular purpose see the gnu general public license for more details you should have received a "
+           "copy of the gnu general public license along with this program if not see https www gnu org licenses",
+           "gnu general", "lesser affero"),
+    Notice("lgpl",
+           "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+           "lesser general public license as published by the free software foundation either version 2 1 of the "
+           "license or at your option any later version this library is distributed in the hope that it will be "
+           "useful but without any warranty without even the implied warranty of merchantability or fitness for "
+           "a particular purpose see the gnu lesser general public license for more details you should have "
+           "received a copy of the gnu lesser general public license along with this library if not write to the "
+           "free software",
+           "gnu lesser"),
+    Notice("apache",
+           "licensed under the apache license version 2 0 the license you may not use this file except in "
+           "compliance with the license you may obtain a copy of the license at http www apache org licenses "
+           "license 2 0 unless required by applicable law or agreed to in writing software distributed under the "
+           "license is distributed on an as is basis without warranties or conditions of any kind either express "
+           "or implied see the license for the specific language governing permissions and limitations under the "
+           "license",
+           "apache"),
+    Notice("mit",
+           "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+           "associated documentation files the software to deal in the software without restriction including "
+           "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+           "copies of the software and to permit persons to whom the software is furnished to do so subject to "
+           "the following conditions the above copyright notice and this permission notice shall be included in "
+           "all copies or substantial portions of the software the software is provided as is without warranty "
+           "of any kind express or implied including but not limited to the warranties of merchantability "
+           "fitness for a particular purpose and noninfringement in no event shall the authors or copyright "
+           "holders be liable for any claim damages or other liability whether in an action of contract tort or "
+           "otherwise arising from out of or in connection with the software or the use or other dealings in the "
+           "software",
+           "sublicense"),
+    Notice("bsd",
+           "redistribution and use in source and binary forms with or without modification are permitted "
+           "provided that the following conditions are met 1 redistributions of source code must retain the "
+           "above copyright notice this list of conditions and the following disclaimer 2 redistributions in "
+           "binary form must reproduce the above copyright notice this list of conditions and the following "
+           "disclaimer in the documentation and or other materials provided with the distribution 3 neither the "
+           "name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+           "products derived from this software without specific prior written permission this software is "
+           "provided by the copyright holders and contributors as is and any express or implied warranties "
+           "including but not limited to the implied warranties of merchantability and fitness for a particular "
+           "purpose are disclaimed in no event shall the copyright holders or contributors be liable for any "
+           "direct indirect incidental special exemplary or consequential damages including but not limited to "
+           "procurement of substitute goods or services loss of use data or profits or business interruption "
+           "however caused and on any theory of liability whether in contract strict liability or tort including "
+           "negligence or otherwise arising in any way out of the use of this software even if advised of the "
+           "possibility of such damage",
+           "redistributions binary"),
+    Notice("mpl",
+           "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the "
+           "mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
+           "mozilla"),
+    Notice("unlicense",
+           "this is free and unencumbered software released into the public domain anyone is free to copy modify "
+           "publish use compile sell or distribute this software either in source code form or as a compiled "
+           "binary for any purpose commercial or non commercial and by any means",
+           "unencumbered"),
+    Notice("gpl",
+           "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+           "general public license",
+           "gnu general", "lesser affero"),
+    Notice("gpl",
+           "this work is licensed under the gnu general public license",
+           "gnu general", "lesser affero"),
+    Notice("lgpl",
+           "gnu lesser general public license",
+           "gnu lesser"),
+    Notice("apache",
+           "licensed under the apache license version 2 0",
+           "apache"),
+    Notice("mit",
+           "released under the mit license",
+           "mit"),
+    Notice("mit",
+           "permission is hereby granted free of charge to any person obtaining a copy of this software",
+           "permission granted"),
+    Notice("bsd",
+           "redistribution and use in source and binary forms with or without modification are permitted",
+           "redistribution binary"),
+    Notice("mpl",
+           "this source code form is subject to the terms of the mozilla public license",
+           "mozilla"),
+    Notice("cc-by",
+           "licensed under a creative commons attribution license",
+           "creative commons attribution", "noncommercial"),
+    Notice("cc-by-nc",
+           "licensed under a creative commons attribution noncommercial license",
+           "creative commons noncommercial"),
+    Notice("cc-by-nc",
+           "licensed under cc by nc 4 0",
+           "cc nc"),
+    Notice("unlicense",
+           "this is free and unencumbered software released into the public domain",
+           "unencumbered"),
+]
+#: A notice is looked for in runs of words that are longer than itself by this factor.
+SLACK = 1.25
 
 
 def _hashes(text: str) -> np.ndarray:
     return split_words(pa.array([text]), PUNCTUATION).hashes
 
 
-def word_uses(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often all documents use each word of a sorted vocabulary of hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            for piece in pieces(batch):
-                hashes = split_words(piece.column("text"), PUNCTUATION).hashes
-                at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                uses += np.bincount(at[vocabulary[at] == hashes], minlength=len(vocabulary))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(uses)), pa.int32()), pa.array(uses)], names=["word", "uses"])
-
-    total = np.zeros(len(vocabulary), np.int64)
-    for word, uses in docs.select("text").mapInArrow(run, "word int, uses long").groupBy("word").sum("uses").collect():
-        total[word] = uses
-    return total
+def _held(places: np.ndarray, words: np.ndarray, begins: np.ndarray, width: int, total: int) -> np.ndarray:
+    """For each first word of a window: how many different words of those at ``places`` it holds."""
+    order = np.lexsort((places, words))
+    places, words, low = places[order], words[order], begins[order]
+    low = np.maximum(low, places - width + 1)
+    # A window that also holds the word's place before this one has counted it.
+    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    low[again] = np.maximum(low[again], places[again - 1] + 1)
+    return np.cumsum(np.bincount(low, minlength=total + 1) - np.bincount(places + 1, minlength=total + 1))[:total]
 
 
 class Notices:
-    """Notices with their words in order of use, rarest first."""
-
-    def __init__(self, notices: dict[str, str], containment: float, uses: dict[int, int]):
-        self.sets = [(label, sorted(set(_hashes(text).tolist()), key=lambda w: (uses.get(w, 0), w)))
-                     for text, label in notices.items()]
-        self.need = [int(np.ceil(containment * len(words) - 1e-9)) for _, words in self.sets]
-        self.by_word: dict[int, list[tuple[int, int]]] = {}
-        for i, (_, words) in enumerate(self.sets):
-            for place, word in enumerate(words[:len(words) - self.need[i] + 1]):
-                self.by_word.setdefault(word, []).append((i, place))
-        self.rare = np.array(sorted(self.by_word), np.uint64)
+    """Finds every window of words that holds enough of a notice."""
+
+    def __init__(self, notices: list[Notice], containment: float):
+        self.notices = [(n.label, *(np.unique(_hashes(t)) for t in (n.text, n.needed, n.barred)),
+                         int(np.ceil(SLACK * len(_hashes(n.text))))) for n in notices]
+        self.containment = containment
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w for n in self.notices for w in n[1:4])]))
 
     def matches(self, words: Words) -> Iterator[tuple[int, str, int, int, float]]:
-        """(first word, label, first and last word of the block, containment) of matching blocks."""
-        at = np.minimum(np.searchsorted(self.rare, words.hashes), len(self.rare) - 1)
-        hits = np.flatnonzero(self.rare[at] == words.hashes)
-        if not len(hits):
+        """(first word, label, first and last word of the window, containment), the best of each run of windows."""
+        if not len(self.known) or not len(words.hashes):
             return
-        breaks = np.union1d(np.flatnonzero(words.data == 10), words.offsets[:-1] - 1)
-        line = np.searchsorted(breaks, words.starts)
-        seen, half = set(), BLOCK_WORDS // 2
-        for hit in hits.tolist():
-            low, high = np.searchsorted(line, [line[hit], line[hit] + 1]).tolist()
-            # Long lines are compared in overlapping windows.
-            starts = [low] if high - low <= BLOCK_WORDS else [
-                s for s in (low + (hit - low) // half * half - half, low + (hit - low) // half * half) if s >= low]
-            for start in starts:
-                end = min(high, start + BLOCK_WORDS)
-                block = None
-                for i, place in self.by_word[int(words.hashes[hit])]:
-                    label, notice = self.sets[i]
-                    if (start, i) in seen or min(len(notice) - place, end - start) < self.need[i]:
-                        continue
-                    block = block or set(words.hashes[start:end].tolist())
-                    # Earlier words of the order are absent when this is the block's first one.
-                    common = sum(w in block for w in notice)
-                    seen.add((start, i))
-                    if common >= self.need[i]:
-                        yield start, label, start, end - 1, common / len(notice)
-
-
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = 0.8) -> DataFrame:
+        at = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
+        hits = np.flatnonzero(self.known[at] == words.hashes)
+        slots, total = at[hits], len(words.hashes)
+        present = np.bincount(slots, minlength=len(self.known)) > 0
+        bounds = np.searchsorted(words.rows, np.arange(len(words.offsets)))
+        begins = bounds[words.rows[hits]]
+        for label, text, needed, barred, width in self.notices:
+            if not present[np.searchsorted(self.known, needed)].all():
+                continue
+
+            def held(some: np.ndarray) -> np.ndarray:
+                flags = np.zeros(len(self.known), bool)
+                flags[np.searchsorted(self.known, some)] = True
+                mine = flags[slots]
+                return _held(hits[mine], slots[mine], begins[mine], width, total)
+
+            common = held(text)
+            good = np.flatnonzero((common >= self.containment * len(text) - 1e-9) & (held(needed) == len(needed))
+                                  & (held(barred) == 0))
+            runs = np.flatnonzero((np.diff(good) > 1) | (np.diff(words.rows[good]) > 0)) + 1
+            for run in np.split(good, runs) if len(good) else ():
+                best = int(run[len(run) - 1 - np.argmax(common[run][::-1])])
+                end = min(best + width, int(bounds[words.rows[best] + 1]))
+                yield best, label, best, end - 1, float(common[best] / len(text))
+
+
+def scan_licenses(docs: DataFrame, notices: list[Notice] | None = None, containment: float = 0.8) -> DataFrame:
     """Licence phrases and notices in every whole text.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  Blocks are
-    lines; longer lines than 64 words are taken in windows of 64 words that
-    overlap by half.  Returns one row per input row: doc_id, n_words, n_base
+    ``docs`` needs doc_id and text; other columns are ignored.  Notices
+    are looked for in every run of words a little longer than themselves, line
+    ends or not.  Returns one row per input row: doc_id, n_words, n_base
     (places of the phrases), first_word and last_word (smallest and largest
     start of those places), base_labels, labels (notices' labels too), score
     (1 with a phrase, else the best containment, else 0) and matches (label,
-    first and last word of the block, containment).  Null and empty texts
+    first and last word of the window, containment).  Null and empty texts
     have no words and no labels.
     """
-    texts = NOTICES if notices is None else notices
-    vocabulary = np.unique(np.concatenate([_hashes(t) for t in texts])) if texts else np.zeros(0, np.uint64)
-    uses = dict(zip(vocabulary.tolist(), word_uses(docs, vocabulary).tolist(), strict=True)) if texts else {}
-    known = Notices(texts, containment, uses)
+    known = Notices(NOTICES if notices is None else notices, containment)
     phrases = [(label, _hashes(phrase)) for phrase, label in PHRASES.items()]
     match_type = "array<struct<label:string,first_word:long,last_word:long,containment:double>>"
 
@@ -134,7 +221,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, contai
                     for place in places.tolist():
                         base.setdefault(int(words.rows[place]), []).append((place, label))
                 blocks: dict[int, list] = {}
-                for place, *match in known.matches(words) if len(known.rare) else ():
+                for place, *match in known.matches(words):
                     blocks.setdefault(int(words.rows[place]), []).append(match)
                 rows = []
                 for row, doc_id in enumerate(piece.column("doc_id").to_pylist()):

@@ -1,6 +1,7 @@
+import math
 import re
 
-from shoplens.llm.licenses import BLOCK_WORDS, NOTICES, PHRASES, license_notices, scan_licenses
+from shoplens.llm.licenses import NOTICES, PHRASES, SLACK, license_notices, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -18,13 +19,13 @@ def brute(text, containment=0.8):
                 starts.append(i)
                 base.add(label)
     labels = set(base)
-    for line in (text or "").split("\n"):
-        line = split(line)
-        steps = range(0, len(line), BLOCK_WORDS // 2) if len(line) > BLOCK_WORDS else [0]
-        for at in steps:
-            block = set(line[at:at + BLOCK_WORDS])
-            labels |= {label for notice, label in NOTICES.items()
-                       if len(block & set(notice.split())) >= containment * len(set(notice.split()))}
+    for notice in NOTICES:
+        known, needed, barred = (set(part.split()) for part in notice[1:])
+        size = math.ceil(SLACK * len(notice.text.split()))
+        if needed <= set(words) and len(known & set(words)) >= containment * len(known):
+            windows = (set(words[i:i + size]) for i in range(len(words)))
+            if any(len(known & w) >= containment * len(known) and needed <= w and not barred & w for w in windows):
+                labels.add(notice.label)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)))
 
@@ -48,3 +49,14 @@ def test_all_documents_equal_brute_force(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for r in license_notices(spark, sf001).collect():
         assert tuple(r)[1:7] == brute(texts[r.doc_id])
+
+
+def test_wrapped_notices_and_similar_licences(spark):
+    wrapped = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    lesser = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General\n"
+              "Public License as published by the Free Software Foundation")
+    whole = next(n.text for n in NOTICES if n.label == "mit").split()
+    texts = {wrapped: "bsd", "GNU General Public License": "gpl", "Licensed under CC BY 4.0": "cc-by", lesser: "lgpl",
+             "\n".join(whole[20:]): "mit", "Released under the BSD license": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
