@@ -1,11 +1,12 @@
 """Near-duplicate search over embeddings with an inverted product-quantisation index.
 
 Every vector is stored in the list of its nearest coarse centroid, as codes of
-its residual in several subspaces.  As a query it visits the lists of its
-nearest centroids.  There, table look-ups give approximate cosines; adding the
-stored vector's known coding error makes them upper bounds, so the exact
-double-precision cosine is taken of every pair that can reach the threshold,
-and only the choice of lists can lose a pair.
+its residual in several subspaces.  As a query it visits every list whose
+centre and radius allow a linked vector there.  Table look-ups give approximate
+cosines; adding the stored vector's known coding error makes them upper bounds,
+so the exact double-precision cosine is taken of every pair that can reach the
+threshold, and no pair is lost.  Vectors without any clusters are therefore all
+compared with each other.
 
 Lists are cut into blocks of bounded size.  A block returns one row per
 vector: how many links it has there and one link towards the smallest id of
@@ -63,6 +64,19 @@ def _k_means(points: np.ndarray, k: int, rounds: int, rng: np.random.Generator)
     return centres
 
 
+def _separate(points: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors of which no two are as near as ``cosine``, and which are that near to all others."""
+    kept = points[:0]
+    for at in range(0, len(points), 512):
+        part = points[at:at + 512]
+        part = part[(part @ kept.T).max(axis=1, initial=-1) < cosine]
+        near, fresh = part @ part.T >= cosine, np.zeros(len(part), bool)
+        for i in range(len(part)):
+            fresh[i] = not (near[i] & fresh).any()
+        kept = np.concatenate([kept, part[fresh]])
+    return kept
+
+
 def _unit(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows that can be compared, and their vectors scaled to length one, in double precision."""
     lengths = np.diff(vectors.offsets.to_numpy())
@@ -76,7 +90,7 @@ def _unit(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[good], values / np.linalg.norm(values, axis=1)[:, None]
 
 
-def fit_index(vectors: DataFrame, dimensions: int, rows: int, list_rows: int = 128, sample_rows: int = 30_000,
+def fit_index(vectors: DataFrame, dimensions: int, rows: int, list_rows: int = 2048, sample_rows: int = 30_000,
               most_lists: int = 1 << 13, subspaces: int = 16, codewords: int = 64, seed: int = 3) -> Index | None:
     """Fit centroids and codewords on about ``sample_rows`` vectors, chosen by a hash of their ids."""
     share = min(1.0, sample_rows / max(rows, 1))
@@ -88,8 +102,10 @@ def fit_index(vectors: DataFrame, dimensions: int, rows: int, list_rows: int = 1
     if not len(points):
         return None
     rng = np.random.default_rng(seed)
-    lists = int(min(most_lists, max(1, rows // list_rows), max(1, len(points) // 4)))
-    centroids = _k_means(points, lists, 8, rng)
+    # Large groups of copies would otherwise take most of the centroids.
+    apart = _separate(points, 0.9)
+    lists = int(min(most_lists, max(1, rows // list_rows), max(1, len(apart) // 4)))
+    centroids = _k_means(apart, lists, 8, rng)
     width = -(-dimensions // subspaces)
     index = Index(centroids, np.zeros((-(-dimensions // width), 1, width)))
     residuals = index.split(points - centroids[_nearest(points, centroids)])
@@ -107,10 +123,13 @@ def _compare(index: Index, threshold: float, stored: pd.DataFrame, queries: pd.D
     q = np.frombuffer(b"".join(queries["vector"])).reshape(len(queries), -1)
     codes = np.frombuffer(b"".join(stored["codes"]), np.uint8).reshape(len(stored), -1)
     x_ids, q_ids = stored["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    bounds = (q @ index.centroids[stored["list"].iloc[0]])[:, None] + stored["error"].to_numpy()[None, :] + 1e-9
-    for part, words, code in zip(index.split(q), index.codewords, codes.T, strict=True):
-        bounds += (part @ words.T)[:, code]
-    linked = bounds >= threshold
+    linked = np.zeros((len(q), len(x)), bool)
+    for at in range(0, len(q), 256):
+        some = q[at:at + 256]
+        bounds = (some @ index.centroids[stored["list"].iloc[0]])[:, None] + stored["error"].to_numpy()[None, :] + 1e-9
+        for part, words, code in zip(index.split(some), index.codewords, codes.T, strict=True):
+            bounds += (part @ words.T)[:, code]
+        linked[at:at + 256] = bounds >= threshold
     linked &= q_ids[:, None] != x_ids[None, :]
     rows, columns = np.nonzero(linked)
     for at in range(0, len(rows), 1 << 15):
@@ -118,12 +137,8 @@ def _compare(index: Index, threshold: float, stored: pd.DataFrame, queries: pd.D
         linked[r, c] = np.einsum("ij,ij->i", q[r], x[c]) >= threshold
     if not linked.any():
         return nothing
-    # A stored vector that does not visit the query's own list learns of the link here.
-    visits = np.stack(stored["probes"].to_numpy())
-    one_way = linked.copy()
-    for column in visits.T:
-        one_way &= queries["home"].to_numpy()[:, None] != column[None, :]
-    links = np.concatenate([linked.sum(axis=1), one_way.sum(axis=0)])
+    # Both vectors of a link visit each other's list, so each counts it as a query.
+    links = np.concatenate([linked.sum(axis=1), np.zeros(len(x), np.int64)])
     ids = np.concatenate([q_ids, x_ids])
     most = np.iinfo(np.int64).max
     q_root, x_root = q_ids.copy(), x_ids.copy()
@@ -140,8 +155,8 @@ def _compare(index: Index, threshold: float, stored: pd.DataFrame, queries: pd.D
     return out[(out["links"] > 0) | (out["root"] != out["vec_id"])]
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, probes: int = 8, block_rows: int = 512,
-                 block_queries: int = 2048, **fit) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, block_rows: int = 4096,
+                 block_queries: int = 4096, **fit) -> DataFrame:
     """Link vectors whose cosine is ``threshold`` or more, and group them by links.
 
     ``vectors`` needs vec_id and embedding (an array of numbers); other
@@ -161,7 +176,6 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, probes: int = 8, bl
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     dimensions, shared = lengths["n"], broadcast_value(spark, index)
-    visited = min(probes, len(index.centroids))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -174,23 +188,41 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, probes: int = 8, bl
                 if not len(rows):
                     continue
                 near = half - unit @ index.centroids.T
-                best = np.argpartition(near, visited - 1, axis=1)[:, :visited]
                 home = np.argmin(near, axis=1)
                 codes, errors = index.encode(unit, home)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("vec_id").take(pa.array(rows)), pa.array(home, pa.int32()),
-                     pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * visited,
-                                              pa.array(best.ravel(), pa.int32())),
+                     pa.array(np.linalg.norm(unit - index.centroids[home], axis=1)),
                      pa.array([v.tobytes() for v in unit], pa.binary()),
                      pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors)],
-                    names=["vec_id", "home", "probes", "vector", "codes", "error"])
+                    names=["vec_id", "home", "distance", "vector", "codes", "error"])
 
     indexed = scratch.store(vectors.mapInArrow(
-        assign, "vec_id long, home int, probes array<int>, vector binary, codes binary, error double"))
+        assign, "vec_id long, home int, distance double, vector binary, codes binary, error double"))
+    radii = np.full(len(index.centroids), -np.inf)
+    for home, radius in indexed.groupBy("home").agg(F.max("distance")).collect():
+        radii[home] = radius
+    # Unit vectors of that cosine are this far apart; a little more covers rounding.
+    reach = broadcast_value(spark, radii + np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids = shared.value.centroids
+        squares = (centroids ** 2).sum(axis=1)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 2048):
+                batch = whole.slice(at, 2048)
+                unit = np.frombuffer(b"".join(batch.column("vector").to_pylist())).reshape(batch.num_rows, -1)
+                far = np.sqrt(np.maximum(1 + squares - 2 * unit @ centroids.T, 0))
+                rows, lists = np.nonzero(far <= reach.value)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("vec_id").take(pa.array(rows)), pa.array(lists.astype(np.int32)),
+                     batch.column("vector").take(pa.array(rows))], names=["vec_id", "list", "vector"])
+
+    visits = indexed.select("vec_id", "vector").mapInArrow(visit, "vec_id long, list int, vector binary")
     # One row per list, so at most ``most_lists`` rows.
     blocks = F.broadcast(
         indexed.groupBy(F.col("home").alias("list")).count()
-        .join(indexed.select(F.explode("probes").alias("list")).groupBy("list").agg(F.count("*").alias("visits")), "list")
+        .join(visits.groupBy("list").agg(F.count("*").alias("visits")), "list")
         .select("list", F.ceil(F.col("count") / block_rows).cast("int").alias("rows"),
                 F.ceil(F.col("visits") / block_queries).cast("int").alias("queries")))
 
@@ -202,10 +234,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, probes: int = 8, bl
 
     stored = (indexed.withColumn("list", F.col("home")).join(blocks, "list")
               .select("list", spread("rows").alias("block"), every("queries").alias("part"),
-                      "vec_id", "probes", "vector", "codes", "error"))
-    queries = (indexed.select("vec_id", "home", "vector", F.explode("probes").alias("list")).join(blocks, "list")
-               .select("list", every("rows").alias("block"), spread("queries").alias("part"),
-                       "vec_id", "home", "vector"))
+                      "vec_id", "vector", "codes", "error"))
+    queries = visits.join(blocks, "list").select(
+        "list", every("rows").alias("block"), spread("queries").alias("part"), "vec_id", "vector")
     queries = queries.toDF(*queries.columns)  # own column identities, as a cogroup of one table with itself needs
     key = ["list", "block", "part"]
     found = scratch.store(

@@ -22,11 +22,21 @@ def test_links_against_brute_force(spark):
     docs = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], "vec_id long, embedding array<double>, links int")
     found = {r.vec_id: r for r in link_vectors(docs, block_rows=200, block_queries=300).collect()}
     counts = np.array([found[i].n_links for i in ids])
-    assert (counts <= linked.sum(axis=1)).all()
-    assert counts.sum() >= 0.95 * linked.sum()
+    assert (counts == linked.sum(axis=1)).all()
     assert all(r.kept == (r.vec_id == r.component_id) and r.component_id <= r.vec_id for r in found.values())
 
 
+def test_large_groups_of_copies_keep_all_links(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=24)
+    points = np.concatenate([rng.normal(size=(1500, 24)), centre + 0.3 * rng.normal(size=(900, 24)), np.tile(rng.normal(size=24), (600, 1))])
+    vectors = dict(enumerate(points.tolist()))
+    ids, linked = brute(vectors)
+    docs = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_vectors(docs, list_rows=32).collect()}
+    assert [found[i] for i in ids] == linked.sum(axis=1).tolist()
+
+
 def test_vectors_that_cannot_be_compared(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, []),
