@@ -138,7 +138,7 @@ def score_quality(docs: DataFrame, sample_rows: int = 6000) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored.  The vote
     counts cover all texts; the scorer is fitted on about ``sample_rows``
-    texts chosen by a hash of their ids.  Null and empty texts score 0.  One
+    texts chosen by a hash of their ids, or of the text without an id.  Null and empty texts score 0.  One
     row comes back for every row, repeated rows and null ids included.
     """
     spark: SparkSession = docs.sparkSession
@@ -171,7 +171,7 @@ def score_quality(docs: DataFrame, sample_rows: int = 6000) -> DataFrame:
                      pa.array([v.astype(np.float16).tobytes() for v in features(words) * 64], pa.binary())],
                     names=["doc_id", "pattern", "features"])
 
-    sample = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    sample = (docs.where(F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
               .select("doc_id", "text").mapInArrow(describe, "doc_id long, pattern binary, features binary")
               .toArrow().sort_by("doc_id"))
     x = np.frombuffer(b"".join(sample.column("features").to_pylist()), np.float16).reshape(-1, SLOTS)

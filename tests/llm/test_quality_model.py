@@ -1,6 +1,7 @@
 import numpy as np
 
-from shoplens.llm.quality import document_quality, fit_label_model, score_quality
+from shoplens.llm import quality
+from shoplens.llm.quality import document_quality, fit_label_model, fit_linear, score_quality
 
 
 def test_label_model_recovers_hidden_classes():
@@ -30,3 +31,11 @@ def test_odd_rows(spark):
     assert len(found) == 5 and all(0 <= r.score <= 1 for r in found)
     assert {r.score for r in found if r.doc_id in (None, 4)} == {0.0}
     assert score_quality(docs.limit(0)).count() == 0
+
+
+def test_sample_stays_small_without_ids(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "fit_linear", lambda x, target: sizes.append(len(x)) or fit_linear(x, target))
+    docs = spark.range(2000).selectExpr("cast(null AS long) AS doc_id", "concat('A plain text, number ', id, '.') AS text")
+    assert score_quality(docs, sample_rows=200).count() == 2000
+    assert 100 < sizes[0] < 300
