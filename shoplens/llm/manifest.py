@@ -26,7 +26,12 @@ ROOT = "root"
 
 
 class Manifest(NamedTuple):
-    """``leaves``: the rows with their ``node``; ``nodes``: links; ``subroots``: a digest per tree; ``root``."""
+    """What ``build_manifest`` stored.
+
+    leaves: ``row`` (the source row), ``tree``, ``digest``, ``parent`` and ``siblings``.
+    nodes: ``node``, ``parent`` and ``siblings`` of the nodes above the leaves.
+    subroots: the digest of each tree.  root: the digest over all trees.
+    """
 
     leaves: DataFrame
     nodes: DataFrame
@@ -41,64 +46,62 @@ def row_digest(*values: Column) -> Column:
                              for t in texts)), 256)
 
 
-def _placed(rows: DataFrame, tree: str, order: list[str], scratch: Scratch) -> DataFrame:
-    """Adds each row's ``place`` in its tree, from 0, and the tree's ``size``, by a distributed sort."""
-    keys = [F.col(c).asc_nulls_first() for c in (tree, *order)]
-    placed = scratch.store(rows.orderBy(*keys).withColumn("part", F.spark_partition_id())
-                           .withColumn("row", F.monotonically_increasing_id()))
+def _placed(level: DataFrame, scratch: Scratch) -> DataFrame:
+    """Adds each row's ``place`` in its tree by ``key``, from 0, and the tree's ``size``, by a distributed sort."""
+    placed = scratch.store(
+        level.orderBy(*(F.col(c).asc_nulls_first() for c in ("tree", "key", "digest")))
+        .select("row", "tree", "digest", F.spark_partition_id().alias("part"),
+                F.monotonically_increasing_id().alias("at")))
     whole = Window.partitionBy("run_tree")
     before = whole.orderBy("run_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = (placed.groupBy(F.col("part").alias("run_part"), F.col(tree).alias("run_tree"))
-            .agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    runs = (placed.groupBy(F.col("part").alias("run_part"), F.col("tree").alias("run_tree"))
+            .agg(F.count("*").alias("n"), F.min("at").alias("first"))
             .select("run_part", "run_tree", F.sum("n").over(whole).alias("size"),
                     (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
-    return (placed.join(runs, (F.col("part") == F.col("run_part")) & F.col(tree).eqNullSafe(F.col("run_tree")))
-            .withColumn("place", F.col("row") + F.col("shift")).drop("part", "row", "run_part", "run_tree", "shift"))
-
+    return (placed.join(runs, (F.col("part") == F.col("run_part")) & F.col("tree").eqNullSafe(F.col("run_tree")))
+            .select("row", "tree", "digest", (F.col("at") + F.col("shift")).alias("place"), "size"))
 
-def _named(level: int, place: Column, tree: Column) -> Column:
-    return F.concat_ws("/", F.lit(level), place, tree)
 
-
-def _linked(level: DataFrame, height: int) -> DataFrame:
+def _linked(level: DataFrame, height: int, top: Column) -> DataFrame:
     """Hash runs of neighbouring nodes up to one node each and link every node to it.
 
-    ``level`` holds tree, top (name of the tree's last node), node, digest,
-    place and size.  Adds parent fields and ``siblings``, the digests beside
-    the path to the parent from below, null where a node is hashed alone.
+    ``level`` holds row, tree, digest, place and size; ``top`` names a tree's
+    last node.  Adds ``parent`` and ``siblings``, the digests beside the path
+    to the parent from below, null where a node is hashed alone, and replaces
+    place and size by the parent's.
     """
-    members = F.sort_array(F.collect_list(F.struct("place", "node", "digest")))
-    runs = (level.groupBy("tree", "top", "size", F.shiftright("place", LINK_LEVELS).alias("up"))
-            .agg(members.alias("members"))
-            .withColumn("steps", F.least(F.lit(LINK_LEVELS), F.length(F.bin(F.col("size") - 1)))))
-    built = runs.withColumn("levels", F.expr("""
-        aggregate(sequence(1, steps), array(members.digest), (built, step) -> concat(built, array(
+    size = F.shiftright(F.col("size") - 1, LINK_LEVELS) + 1
+    runs = (level.groupBy("tree", "size", F.shiftright("place", LINK_LEVELS).alias("place"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "digest", "row"))).alias("members"))
+            .withColumn("steps", F.expr(
+                f"slice(sequence(0, {LINK_LEVELS - 1}), 1, if(size = 1, 0, length(bin(size - 1))))"))
+            .withColumn("levels", F.expr("""
+        aggregate(steps, array(members.digest), (built, step) -> concat(built, array(
             transform(sequence(0, (size(element_at(built, -1)) - 1) div 2), i -> sha2(concat(
-                element_at(built, -1)[2 * i], coalesce(get(element_at(built, -1), 2 * i + 1), '')), 256)))))"""))
-    linked = built.withColumn("member", F.explode(F.expr("""
-        transform(members, (m, at) -> struct(m.node, m.digest, transform(sequence(0, steps - 1), step -> struct(
+                element_at(built, -1)[2 * i], coalesce(get(element_at(built, -1), 2 * i + 1), '')), 256)))))""")))
+    return (runs.withColumn("member", F.explode(F.expr("""
+        transform(members, (m, at) -> struct(m.row, m.digest, transform(steps, step -> struct(
             shiftright(at, step) % 2 = 1 AS left,
             unhex(get(levels[step], shiftright(at, step) ^ 1)) AS digest)) AS siblings))""")))
-    size = F.shiftright(F.col("size") - 1, LINK_LEVELS) + 1
-    return linked.select(
-        "tree", "top", "member.*", F.col("up").alias("place"), size.alias("size"),
-        F.when(size == 1, F.col("top")).otherwise(_named(height, F.col("up"), F.col("tree"))).alias("parent"),
-        F.element_at("levels", -1)[0].alias("parent_digest"))
-
-
-def _grown(level: DataFrame, scratch: Scratch) -> tuple[list[DataFrame], DataFrame]:
-    """All links of the trees that start at ``level``, and (tree, node, digest) of each tree's last node."""
-    links, tops, height = [], level.where("size = 1"), 0
-    level = level.where("size > 1")
-    while not level.isEmpty():
-        height += LINK_LEVELS
-        linked = scratch.store(_linked(level, height))
-        links.append(linked.select("node", "parent", "siblings"))
-        raised = linked.select("tree", "top", F.col("parent").alias("node"), F.col("parent_digest").alias("digest"),
-                               "place", "size").distinct()
-        tops = tops.unionByName(raised.where("size = 1"), allowMissingColumns=True)
+        .select("tree", "member.*", "place", size.alias("size"), F.element_at("levels", -1)[0].alias("parent_digest"),
+                F.when(size == 1, top).otherwise(F.concat_ws("/", F.lit(height), "place", "tree")).alias("parent")))
+
+
+def _grown(level: DataFrame, top: Column, scratch: Scratch) -> tuple[DataFrame, list[DataFrame], DataFrame]:
+    """Links of ``level``, links of each level above it, and (tree, node, digest) of every tree's last node."""
+    first, above, tops = None, [], None
+    while first is None or not level.isEmpty():
+        linked = scratch.store(_linked(level, LINK_LEVELS * (len(above) + 1), top))
+        raised = linked.select(F.struct(F.col("parent").alias("node")).alias("row"), "tree",
+                               F.col("parent_digest").alias("digest"), "place", "size").distinct()
+        done = raised.where("size = 1").select("tree", "row.node", "digest")
+        if first is None:
+            first, tops = linked, done
+        else:
+            above.append(linked.select("row.node", "parent", "siblings"))
+            tops = tops.unionByName(done)
         level = raised.where("size > 1")
-    return links, tops.select("tree", "node", "digest")
+    return first, above, tops
 
 
 def build_manifest(rows: DataFrame, tree: str, order: str, digest: str = "leaf") -> Manifest:
@@ -108,51 +111,51 @@ def build_manifest(rows: DataFrame, tree: str, order: str, digest: str = "leaf")
     ascend by ``order``, then by digest, nulls first, so repeated rows and
     repeated or missing ids give one defined root.  A null ``tree`` is a tree
     of its own, and trees ascend by name in byte order.  An empty table has no root.
-    The columns of ``rows`` stay in ``leaves``; ``node``, ``place`` and ``size`` are added.
+    Other columns of ``rows`` may have any name; they are stored with the leaves.
     """
     scratch = Scratch(rows.sparkSession, "manifest")
-    placed = _placed(rows, tree, [order, digest], scratch)
-    trees = placed.where("place = 0").count()
-    top = F.lit(ROOT) if trees == 1 else F.concat_ws("/", F.lit("tree"), F.col(tree))
-    leaves = scratch.store(placed.withColumn(
-        "node", F.when(F.col("size") == 1, top).otherwise(_named(0, F.col("place"), F.col(tree)))))
-    links, tops = _grown(leaves.select(F.col(tree).alias("tree"), top.alias("top"), "node",
-                                       F.col(digest).alias("digest"), "place", "size"), scratch)
+    placed = _placed(rows.select(F.struct("*").alias("row"), F.col(tree).alias("tree"), F.col(order).alias("key"),
+                                 F.col(digest).alias("digest")), scratch)
+    alone = placed.where("place = 0").count() <= 1
+    leaves, above, tops = _grown(placed, F.lit(ROOT) if alone else F.concat_ws("/", F.lit("tree"), "tree"), scratch)
     subroots = roots = scratch.store(tops)
-    if trees > 1:
-        upper = (_placed(subroots.withColumn("whole", F.lit("")), "whole", ["tree"], scratch)
-                 .select(F.lit("above").alias("tree"), F.lit(ROOT).alias("top"), "node", "digest", "place", "size"))
-        above, roots = _grown(upper, scratch)
-        links += above
+    if not alone:
+        upper = _placed(subroots.select(F.struct("node").alias("row"), F.lit("above").alias("tree"),
+                                        F.col("tree").alias("key"), "digest"), scratch)
+        lowest, higher, roots = _grown(upper, F.lit(ROOT), scratch)
+        above += [lowest.select("row.node", "parent", "siblings"), *higher]
     nodes = rows.sparkSession.createDataFrame(
         [], "node string, parent string, siblings array<struct<left: boolean, digest: binary>>")
-    for link in links:
-        nodes = nodes.unionByName(link)
+    for links in above:
+        nodes = nodes.unionByName(links)
     root = roots.first()
-    return Manifest(leaves, nodes, subroots.select("tree", F.col("digest").alias("subroot")), root and root.digest)
+    return Manifest(leaves.select("row", "tree", "digest", "parent", "siblings"), nodes,
+                    subroots.select("tree", F.col("digest").alias("subroot")), root and root.digest)
+
+
+def _fold(below: str, link: str) -> str:
+    return f"""unhex(aggregate({link}.siblings, {below}, (below, beside) -> sha2(CASE
+        WHEN beside.left THEN concat(lower(hex(beside.digest)), below)
+        ELSE concat(below, coalesce(lower(hex(beside.digest)), '')) END, 256)))"""
+
+
+def _append(proof: str, link: str) -> str:
+    return f"aggregate({link}.siblings, {proof}, (gone, beside) -> concat(gone, coalesce(beside.digest, X'')))"
 
 
-def climb(manifest: Manifest, leaves: DataFrame, digest: str = "leaf") -> DataFrame:
-    """Fold every row's digest with its siblings up to the root.
+def climb(manifest: Manifest, leaves: DataFrame) -> DataFrame:
+    """Fold every leaf's digest with its siblings up to the root.
 
-    ``leaves`` holds ``node``, a digest to test in the column ``digest``, and
-    any other columns but ``folded`` and ``proof``.  Adds ``folded``, which
-    equals the manifest's root only for an unchanged row, and ``proof``, the
-    siblings' bytes from the leaf to the root.  Rows whose node isn't in the
-    manifest are left out.
+    ``leaves`` are rows of ``manifest.leaves`` whose ``digest`` is the one to
+    test.  Returns ``row``, ``tree``, ``folded``, which equals the manifest's
+    root only for an unchanged row, and ``proof``, the bytes of all siblings
+    from the leaf to the root.
     """
-    kept = [c for c in leaves.columns if c != "node"]
-    names = ", ".join(f"`{c}`" for c in kept)
-    carried = ", ".join(f"climbing.`{c}`" for c in kept)
     return leaves.sparkSession.sql(f"""
-        WITH RECURSIVE climbing({names}, node, folded, proof) AS (
-            SELECT {names}, node, `{digest}`, X'' FROM {{leaves}}
+        WITH RECURSIVE climbing(row, tree, node, folded, proof) AS (
+            SELECT row, tree, parent, {_fold("digest", "leaf")}, {_append("X''", "leaf")} FROM {{leaves}} AS leaf
             UNION ALL
-            SELECT {carried}, link.parent,
-                   aggregate(link.siblings, folded, (below, beside) -> sha2(CASE
-                       WHEN beside.left THEN concat(lower(hex(beside.digest)), below)
-                       ELSE concat(below, coalesce(lower(hex(beside.digest)), '')) END, 256)),
-                   aggregate(link.siblings, proof, (gone, beside) -> concat(gone, coalesce(beside.digest, X'')))
+            SELECT row, tree, link.parent, {_fold("lower(hex(folded))", "link")}, {_append("proof", "link")}
             FROM climbing JOIN {{links}} AS link ON climbing.node = link.node)
-        SELECT {names}, folded, proof FROM climbing WHERE node = '{ROOT}' LIMIT ALL""",
+        SELECT row, tree, lower(hex(folded)) AS folded, proof FROM climbing WHERE node = '{ROOT}' LIMIT ALL""",
         leaves=leaves, links=manifest.nodes)

@@ -48,8 +48,8 @@ def climbed(spark, rows, changed="false"):
     leaf = m.row_digest(F.col("doc_id"), F.col("lang"), F.col("text"))
     table = spark.createDataFrame(rows, SCHEMA).withColumn("leaf", leaf)
     built = m.build_manifest(table, "lang", "doc_id")
-    shown = F.when(F.expr(changed), F.sha2(F.lit("another row"), 256)).otherwise(F.col("leaf"))
-    return built, m.climb(built, built.leaves.withColumn("shown", shown), "shown").collect()
+    shown = F.when(F.expr(changed), F.sha2(F.lit("another row"), 256)).otherwise(F.col("digest"))
+    return built, m.climb(built, built.leaves.withColumn("digest", shown)).collect()
 
 
 @pytest.mark.parametrize("rows", [
@@ -64,12 +64,12 @@ def test_roots_and_proofs_equal_a_plain_tree(spark, rows):
     built, got = climbed(spark, rows)
     assert built.root == root
     assert {r.folded for r in got} == {root}
-    assert sorted((r.leaf, hashed(r.proof.hex())) for r in got) == proofs
+    assert sorted((r.row.leaf, hashed(r.proof.hex())) for r in got) == proofs
 
 
 def test_only_changed_rows_miss_the_root(spark):
-    built, got = climbed(spark, [(i, "en" if i % 2 else "fr", "t") for i in range(30)], "doc_id % 7 = 0")
-    assert {r.doc_id for r in got if r.folded != built.root} == {0, 7, 14, 21, 28}
+    built, got = climbed(spark, [(i, "en" if i % 2 else "fr", "t") for i in range(30)], "row.doc_id % 7 = 0")
+    assert {r.row.doc_id for r in got if r.folded != built.root} == {0, 7, 14, 21, 28}
     assert len(got) == 30
 
 
