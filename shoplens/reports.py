@@ -8,6 +8,7 @@ caller acts on the result.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import (churn, customers, dashboard, features, models, products,
-                                quality, sales, trends)
-from shoplens.plans import churn_job, load, models_job, quality_job, status_merge
+                                quality, repurchase, sales, status_history, trends)
+from shoplens.plans import (churn_job, load, mart_refresh, models_job, outlook_job, quality_job,
+                            sales_fact, status_merge)
 from shoplens.session import output_path
-from shoplens.sources.sinks import read_stored, write_version
-from shoplens.streaming import feeds
+from shoplens.sources.sinks import read_stored, replace_parquet, write_version
+from shoplens.streaming import bursts, feeds
 from shoplens.sources.tables import (SHOP_TABLES, UPDATES_TABLE, read_order_updates,
                                      read_shop_tables, table_path)
 
@@ -512,3 +514,83 @@ def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     write_version(read_shop_tables(spark, folder).orders, orders_path)
     return status_merge.apply_status_feed(spark, orders_path, read_order_updates(spark, folder),
                                           unknown_path)
+
+
+# Order status over time -------------------------------------------------------------------
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the periods of unchanged status of every order and return the stored table."""
+    return replace_parquet(status_history.status_periods(read_order_updates(spark, folder)),
+                           os.path.join(_job_dir(spark, "status_history", folder), "periods"))
+
+
+def month_end_status_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders to date and their value by the status that each had at every month end."""
+    return status_history.month_end_status_revenue(
+        read_shop_tables(spark, folder), status_history.status_periods(read_order_updates(spark, folder)))
+
+
+def revenue_restatement_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue as booked against revenue after the latest statuses of the change feed."""
+    return status_history.revenue_restatement_monthly(read_shop_tables(spark, folder),
+                                                      read_order_updates(spark, folder))
+
+
+def mart_incremental_refresh(spark: SparkSession, folder: str,
+                             cutoff: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Build the monthly mart from the events before ``cutoff``, then refresh it with all others."""
+    root = _job_dir(spark, "mart_refresh", folder)
+    updates = read_order_updates(spark, folder)
+    late = F.col("updated_at") >= F.lit(cutoff)
+    mart_refresh.start_mart(read_shop_tables(spark, folder), updates.where(~late), root)
+    return mart_refresh.refresh_mart(spark, updates.where(late), root)
+
+
+# Recommendations, stock and the wide sales table ---------------------------------------------
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five products for every buyer that they haven't bought, with the purchase suggesting each."""
+    return products.product_recommendations(read_shop_tables(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog product: days that the stock lasts at the pace of the last 90 days."""
+    return products.stock_cover_days(read_shop_tables(spark, folder))
+
+
+def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the wide sales table, one row per order line, stored by order month."""
+    return sales_fact.build_sales_fact(read_shop_tables(spark, folder),
+                                       os.path.join(_job_dir(spark, "sales_fact", folder), "lines"))
+
+
+# What buyers do next -----------------------------------------------------------------------
+
+def repurchase_time_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: the share of buyers still waiting a number of days after a purchase."""
+    return repurchase.repurchase_time_by_segment(read_shop_tables(spark, folder))
+
+
+def next_purchase_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sequences over successive purchase days that at least 2% of buyers follow."""
+    return repurchase.next_purchase_patterns(read_shop_tables(spark, folder))
+
+
+def rolling_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Store daily buyer sketches; return the buyers of the last 7, 30 and 365 days for every day of two years."""
+    sketches = replace_parquet(repurchase.buyer_sketches(read_shop_tables(spark, folder)),
+                               os.path.join(_job_dir(spark, "buyer_sketches", folder), "sketches"))
+    return repurchase.buyers_in_spans(sketches, repurchase.daily_spans(
+        spark, dt.date(2023, 1, 1), dt.date(2024, 12, 31), (7, 30, 365)))
+
+
+def churn_outlook_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from past snapshots who stops buying, check it, and publish today's outlook."""
+    return outlook_job.run(read_shop_tables(spark, folder), _job_dir(spark, "churn_outlook", folder))["outlook"]
+
+
+def status_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status changed several times within days, streamed from the change feed in ``folder``."""
+    out = _stream_dir(spark, "status_bursts", folder, UPDATES_TABLE[0])
+    feeds.run_to_end(bursts.start_status_bursts(spark, table_path(folder, UPDATES_TABLE[0]) + "*", out))
+    return bursts.read_status_bursts(spark, out)
