@@ -21,33 +21,21 @@ def speaker_views(turns: DataFrame, max_turns: int = 256, context_roles: tuple[s
     that is true where the model learns.  Joined in order, the segments are
     the whole rendering.
 
-    A conversation is cut into parts of ``max_turns`` turn numbers.  Every
-    speaker of the conversation gets a rendering of each part, also of those
-    in which they are silent, and each part starts with the system messages of
-    the parts before it.  Messages of ``context_roles`` stay as they are.
+    A long conversation is rendered in parts of ``max_turns`` turn numbers, which only
+    bounds the size of a row: a speaker's parts joined in order are the rendering of the whole
+    conversation.  Messages of ``context_roles`` stay as they are.
     Exact repeats of a row count once; different rows of one turn follow in
     order of speaker and text.  A missing turn number comes first, a missing
     speaker is called "unknown", and a missing text is empty.
     """
     row = F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
                    F.coalesce("text", F.lit("")).alias("content"))
-    rows = turns.select("conv_id", F.floor(F.greatest(F.coalesce("turn", F.lit(0)), F.lit(0)) / max_turns).alias("part"),
-                        row.alias("message"))
-    speaker = F.col("message.speaker")
-    in_context = speaker.isin(*context_roles)
-    shared = (rows.groupBy("conv_id")
-              .agg(F.collect_set("part").alias("parts"), F.collect_set(F.when(~in_context, speaker)).alias("speakers"),
-                   F.sort_array(F.collect_set(F.when(in_context & (speaker == "system"), F.struct("part", "message"))))
-                   .alias("system"))
-              .select("conv_id", F.explode("parts").alias("part"), "speakers", "system")
-              .withColumn("system", F.transform(F.filter("system", lambda s: s["part"] < F.col("part")),
-                                                lambda s: s["message"])))
-    # What a conversation shares joins its parts as one more row of each, so that texts are shuffled once.
-    parts = (rows.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part")
-             .agg(F.sort_array(F.collect_set("message")).alias("said"), F.first("speakers", ignorenulls=True).alias("speakers"),
-                  F.first("system", ignorenulls=True).alias("system"))
-             .withColumn("said", F.concat("system", "said")))
-    views = parts.select("conv_id", "part", "said", F.explode("speakers").alias("speaker"))
+    rows = turns.select("conv_id", row.alias("message"), F.floor(
+        F.greatest(F.coalesce("turn", F.lit(0)), F.lit(0)) / max_turns).alias("part"))
+    speakers = (rows.select(F.col("conv_id").alias("conv"), F.col("message.speaker").alias("speaker"))
+                .where(~F.col("speaker").isin(*context_roles)).distinct())
+    views = (rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("said"))
+             .join(speakers, F.col("conv_id").eqNullSafe(F.col("conv"))).select("conv_id", "part", "said", "speaker"))
     me = F.col("speaker")
     messages = F.transform("said", lambda m: F.struct(
         F.when(m["speaker"] == me, "assistant").when(m["speaker"].isin(*context_roles), m["speaker"])

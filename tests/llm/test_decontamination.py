@@ -46,3 +46,37 @@ def test_evenly_edited_copy_of_a_long_item_is_found(spark):
     found = {r.doc_id: r.score for r in contaminated(docs, items).collect()}
     assert set(found) == {1, 2} and found[2] == 1.0
     assert found[1] == brute(words, edited) > 0.7
+
+
+def copy_with(words, at):
+    return [f"other{i}" if i in at else w for i, w in enumerate(words)]
+
+
+def test_copies_of_long_heavily_edited_and_very_short_items(spark):
+    # Invented items: 300 words edited in the middle, 40 words edited throughout, two words, and one.
+    long, dense = [f"long{i}" for i in range(300)], [f"dense{i}" for i in range(40)]
+    edited = {1: copy_with(long, range(100, 200, 4)), 2: copy_with(dense, range(3, 40, 4)), 3: ["quiet", "harbour"],
+              4: ["zephyr"], 5: long[:160]}
+    items = {1: long, 2: dense, 3: ["quiet", "harbour"], 4: ["zephyr"]}
+    docs = spark.createDataFrame([(i, f"{FILL} {' '.join(t)} {FILL}") for i, t in edited.items()], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contaminated(docs, table).collect()}
+    assert found == {(1, 1): brute(long, edited[1]), (2, 2): brute(dense, edited[2]), (3, 3): 1.0, (4, 4): 1.0,
+                     (5, 1): 160 / 300}
+
+
+def test_recall_on_generated_edits(spark):
+    rng = np.random.default_rng(4)
+    # Made-up items that share many frequent words, and copies with a fifth to a third of the words replaced.
+    word = lambda: f"common{rng.integers(12)}" if rng.random() < 0.5 else f"w{rng.integers(4000)}"
+    items = [[word() for _ in range(rng.integers(8, 60))] for _ in range(80)]
+    copies = [[word() if rng.random() < share else w for w in item] for item in items for share in (0.2, 0.3)]
+    texts = [[word() for _ in range(80)] + c + [word() for _ in range(80)] for c in copies]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, table).collect()}
+    code = {w: i for i, w in enumerate({w for t in items + texts for w in t})}
+    coded = lambda words: np.array([code[w] for w in words])
+    exact = {(d, i) for d, t in enumerate(texts) for i in {d // 2, (d + 7) % 80}
+             if alignment_score(coded(items[i]), coded(t)) >= 0.5}
+    assert len(exact) > 100 and exact <= found
