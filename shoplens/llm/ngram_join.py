@@ -322,6 +322,25 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, commo
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each linked group the one with the smallest doc_id stays.
+
+    Rows without a doc_id come after all others, so they stay only if their group has none with
+    one.  Of rows that share doc_id and text one stays.  All columns are kept.
+    """
+    # Copies without an id get one number from their text, above all real ids.
+    hidden = F.lit(1 << 62) + F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 61) - 1))
+    rows = docs.select(F.coalesce("doc_id", hidden).alias("row_id"), F.struct("*").alias("row"))
+    groups = jaccard_components(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
+    # Usually empty, so that only the few rows with a repeated id are compared by text.
+    repeated = rows.groupBy("row_id").count().where("count > 1").select("row_id")
+    single = rows.join(copies.unionByName(repeated), "row_id", "left_anti")
+    first = (rows.join(repeated, "row_id", "left_semi").join(copies, "row_id", "left_anti")
+             .groupBy("row_id", F.xxhash64("row.text")).agg(F.min("row").alias("row")))
+    return single.select("row.*").unionByName(first.select("row.*"))
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

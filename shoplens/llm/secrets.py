@@ -1,9 +1,11 @@
 """Find credentials in texts and tell them from look-alikes with a random forest.
 
-Candidates are long runs of key characters that hold a digit, and any value
-assigned after a word such as password.  The forest judges each by its length,
+Candidates are long runs of key characters, any value assigned after a word
+such as password, passwords in addresses, and the bodies of private-key blocks.
+The forest judges each by its length,
 its kinds of characters and their changes, how much of it is made of known
-words, whether it is part of a path or of code, and the words around it.  It is trained on labelled findings; a set made by rule comes with
+words, whether the corpus uses it as a common word, whether it is part of a
+path or of code, and the words around it.  It is trained on labelled findings; a set made by rule comes with
 the library, and triaged findings of one's own can replace it.
 """
 
@@ -19,14 +21,19 @@ CONTEXT_CHARS = 40
 #: The text before a place and after it.  A lookbehind tries short spans first and counts some characters twice.
 BEFORE = rf"(?<=((?s:\A.{{0,{2 * CONTEXT_CHARS}}}|.{{{CONTEXT_CHARS}}})))"
 AFTER = rf"(?=((?s:.{{0,{CONTEXT_CHARS}}})))"
-#: Groups: before, candidate, after.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[A-Za-z0-9+/_-]{16})" + BEFORE
+#: Groups: before, candidate, after.  A run without a digit must be longer than almost any word.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?=[A-Za-z+/_-]{0,64}[0-9]|[A-Za-z]{28})" + BEFORE
              + r"([A-Za-z0-9+/_-]{16,}={0,2})" + AFTER)
 #: The same groups.  Only the name and sign are used up, so a value may itself hold the next name.
 ASSIGNED = (r"(?i)(?:(?:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth|signature)"
             r"[\w.-]{0,40}[\"'\]]{0,2}\s{0,4}(?:=>|:=|=|:)\s{0,4}(?:(?:bearer|basic)\s{1,4})?|\bbearer\s{1,4})[\"']?" + BEFORE
             + r"(?=((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<![\"'])[^\s\"']\S*(?<![,;.:)\]}>\"'])|[^\s\"']+)"
             + AFTER + ")")
+#: The same groups: the password in an address, and everything between the marks of a private key.
+ADDRESS = r"(?<=://[^\s:/@]{0,64}:)" + BEFORE + r"([^\s:/@]+)(?=@)" + AFTER
+KEY_BLOCK = (r"(?<=PRIVATE KEY-----)\s*" + BEFORE + r"([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{14,}[A-Za-z0-9+/=])(?=\s*-----END)" + AFTER)
+#: Most frequent words of the corpus that count as common, if they are used this often at least.
+COMMON_WORDS, COMMON_USES = 20_000, 5
 
 #: Words that make up file names and identifiers rather than keys.
 KNOWN_WORDS = ("access|account|admin|api|app|archive|backup|base|build|cache|client|code|config|copy|data|date|default|"
@@ -34,7 +41,7 @@ KNOWN_WORDS = ("access|account|admin|api|app|archive|backup|base|build|cache|cli
                "module|name|new|node|number|order|package|page|part|path|prod|product|profile|project|python|record|"
                "release|report|request|sample|server|service|session|site|source|test|text|time|type|update|user|"
                "value|version|web|your")
-SECRET_WORDS = "token|secret|passw|api.?key|access.?key|private|credential|bearer|auth|signature"
+SECRET_WORDS = r"://[^\s/]*:$|token|secret|passw|api.?key|access.?key|private|credential|bearer|auth|signature"
 HARMLESS_WORDS = "commit|sha-?\\d|md5|checksum|digest|etag|revision|uuid|guid|build|version|href|src|http|image"
 #: Values that stand for a missing or later one, and common words of prose.
 PLAIN_WORDS = ("none|null|nil|true|false|yes|no|required|optional|string|str|int|bool|bytes|undefined|empty|missing|"
@@ -44,11 +51,11 @@ PLAIN_WORDS = ("none|null|nil|true|false|yes|no|required|optional|string|str|int
 #: Expressions and placeholders that a program fills in.
 CODE = r"^[\w.]*\w[(\[]|^[$%]?[{<(]|^\$\w|^%\w|^(self|os|args|config|settings|process|env|request|this)\."
 FEATURES = ["size", "digits", "capitals", "symbols", "changes", "variety", "words", "code", "path", "secret_near",
-            "harmless_near", "assigned", "quoted"]
+            "harmless_near", "assigned", "quoted", "common", "clusters"]
 
 
 def describe(found: DataFrame) -> DataFrame:
-    """Add the forest's inputs to findings with the columns before, candidate and after."""
+    """Add the forest's inputs to findings with the columns before, candidate, after and common (0.0 or 1.0)."""
     candidate, before = F.col("candidate"), F.lower("before")
     size = F.length(candidate).cast("double")
 
@@ -67,14 +74,16 @@ def describe(found: DataFrame) -> DataFrame:
         "path": path.cast("double"),
         "secret_near": before.rlike(SECRET_WORDS).cast("double"),
         "harmless_near": before.rlike(HARMLESS_WORDS).cast("double"),
-        "assigned": before.rlike(r"[=:]\s*[\"']?$|bearer\s+$").cast("double"),
+        "assigned": before.rlike(r"[=:]\s*[\"']?$|bearer\s+$|-----\s*$").cast("double"),
+        # Words of natural languages hardly put so many consonants together as random letters do.
+        "clusters": F.regexp_count(F.lower(candidate), F.lit("[bcdfghjklmnpqrstvwxz]{4}")) * 8.0 / size,
         "quoted": before.rlike("[\"']$").cast("double")})
 
 
 def made_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Labelled findings made by rule from hashes, ``rows`` of each kind; none of the keys is real.
 
-    Columns: before, candidate, after and label (1.0 for a credential).
+    Columns: before, candidate, after, common (1.0 for a common word) and label (1.0 for a credential).
     """
     digest = F.sha2(F.concat(F.lit("finding "), F.col("id").cast("string")), 512)
 
@@ -93,23 +102,30 @@ def made_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     number = draw("number", 3000).cast("string")
     name = F.concat_ws("_", word("a"), word("b"), word("c"), number)
     filler = pick("filler", "of the report ", "", "see also ", "in this text, ", "and then\n", "x | ")
-    kind = draw("row", 10)
+    kind = draw("row", 12)
     real = kind < 5
+    # Keys of letters alone, beside long words and names made of syllables.
+    random_letters = F.translate(F.substring(digest, F.lit(1), 28 + draw("long", 12)), "0123456789abcdef", "qzxkwvjhgfbtrnlm")
+    syllable = lambda salt: pick(salt, "ver", "con", "ti", "ra", "heit", "ment", "lo", "sta", "un", "ing", "re", "ba")
+    long_word = F.concat(*(syllable(f"s{i}") for i in range(12)))
     lead = F.when(real, F.concat(
         pick("owner", "", "my_", "github ", "AWS "),
         pick("lead", "token", "secret", "password", "api_key", "API-KEY", "access_key", "TOKEN", "auth_token", "client_secret"),
         pick("sign", " = \"", "=", ": ", ": '", "=\"", " = ")))
-    lead = (lead.when(kind == 5, pick("sum", "commit ", "sha256:", "md5 ", "checksum = ", "ETag: \"", "revision "))
+    lead = (lead.when(kind == 10, pick("says", "the api key is ", "token ", "my secret key ", "access key ", "key: "))
+            .when(kind == 11, pick("word", "", "the ", "a "))
+            .when(kind == 5, pick("sum", "commit ", "sha256:", "md5 ", "checksum = ", "ETag: \"", "revision "))
             .when(kind == 6, pick("use", "call ", "name = ", "import ", "token = ", "key: "))
             .when(kind == 7, pick("at", "https://example.org/", "open /", "src=\"/", "see "))
             .when(kind == 8, pick("card", "number ", "call ", "id ", "", "order: ")).otherwise(pick("word", "", "the ", "a ")))
-    candidate = (F.when(real | (kind == 5), key).when(kind == 6, name)
+    candidate = (F.when(kind == 10, random_letters).when(kind == 11, long_word).when(real | (kind == 5), key).when(kind == 6, name)
                  .when(kind == 7, F.concat_ws("/", word("d"), word("e"), name))
                  .when(kind == 8, F.lpad(F.abs(F.xxhash64("id")).cast("string"), 16, "4"))
                  .otherwise(F.concat(F.repeat(pick("letter", "x", "0", "ab", "your", "1234"), 5 + draw("times", 9)), number)))
     keys = (spark.range(0, rows, numPartitions=4)
             .select(F.concat(filler, lead).alias("before"), candidate.alias("candidate"),
-                    pick("after", "\"", " ", "", "'\n", " and", ".html").alias("after"), real.cast("double").alias("label"))
+                    pick("after", "\"", " ", "", "'\n", " and", ".html").alias("after"), F.lit(0.0).alias("common"),
+                    (real | (kind == 10)).cast("double").alias("label"))
             .where(F.length("candidate") >= 16))
 
     # Values assigned after a secret word: passwords of any make, and what else stands in such places.
@@ -127,16 +143,25 @@ def made_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.concat(pick("open", "${", "{{", "<", "$", "%("), word("f"), pick("close", "}", "}}", ">", "", ")s")),
         F.repeat(pick("letter", "x", "*", ".", "0", "-"), 3 + draw("times", 9))), draw("unreal", 7) + 1)
     good = draw("good", 2) == 1
+    # A word of prose after "token:" looks like a simple password; only the corpus tells them apart.
+    prose = ~good & (draw("prose", 3) == 0)
+    block = good & (draw("block", 12) == 0)
+    address = draw("address", 8) == 0
     owner = F.concat(filler, pick("owner", "", "my_", "db_", "user "), pick(
         "name", "password", "passwd", "token", "secret", "auth", "PASSWORD", "api_key", "credentials"))
     quote = pick("quote", "", "\"", "'")
     values = spark.range(0, rows, numPartitions=4).select(
-        F.concat(owner, pick("equals", " = ", "=", ": ", ":"), quote).alias("before"), F.when(good, password).otherwise(unreal).alias("candidate"),
-        F.concat(quote, pick("end", "", " ", "\n", " and")).alias("after"), good.cast("double").alias("label"))
+        F.when(block, "-----BEGIN RSA PRIVATE KEY-----\n").when(address, pick("scheme", "postgres://admin:", "https://me:", "redis://:"))
+        .otherwise(F.concat(owner, pick("equals", " = ", "=", ": ", ":"), quote)).alias("before"),
+        F.when(block, F.concat(mixed, F.lit("/k+\n"), F.reverse(mixed))).when(good, password).when(prose, letters)
+        .otherwise(unreal).alias("candidate"),
+        F.when(block, "\n-----END RSA PRIVATE KEY-----").when(address, "@db.example.org")
+        .otherwise(F.concat(quote, pick("end", "", " ", "\n", " and"))).alias("after"),
+        prose.cast("double").alias("common"), good.cast("double").alias("label"))
     return keys.unionAll(values.where(F.length("candidate") > 0))
 
 
-def train_filter(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 9) -> RandomForestClassificationModel:
+def train_filter(findings: DataFrame, trees: int = 50, depth: int = 12, seed: int = 9) -> RandomForestClassificationModel:
     """Fit the forest on labelled findings (before, candidate, after, label)."""
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(describe(findings))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows.select("features", "label"))
@@ -146,17 +171,30 @@ def _places(text: str) -> Column:
     """Different places of all candidates: before, candidate and after."""
     found = [F.arrays_zip(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(i)).alias(name)
                             for i, name in enumerate(["before", "candidate", "after"], 1)))
-             for pattern in (CANDIDATE, ASSIGNED)]
+             for pattern in (CANDIDATE, ASSIGNED, ADDRESS, KEY_BLOCK)]
     return F.array_distinct(F.concat(*found))
 
 
+def _whole(candidate: str) -> Column:
+    """Pattern of a candidate that isn't part of a longer word."""
+    quoted = F.replace(F.col(candidate), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    return F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
+
+
+def common_words(docs: DataFrame) -> DataFrame:
+    """The most frequent words of all texts in lower case, ``COMMON_WORDS`` at most, from a sketch of fixed size."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) > 2")
+    top = words.agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {8 * COMMON_WORDS})").alias("top"))
+    return top.select(F.inline("top")).where(F.col("count") >= COMMON_USES).select(F.col("item").alias("common_word"))
+
+
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None = None,
                  threshold: float = 0.5) -> DataFrame:
     """Every different candidate of every whole text, with the forest's decision.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns
-    doc_id, candidate, first_char (from 1), places (how often the text holds
-    it), probability and is_secret.  The forest judges each place by the words
+    doc_id, text_hash, candidate, first_char (from 1), places (how often the text holds
+    it as a whole value), probability and is_secret.  The forest judges each place by the words
     around it, and the most suspicious place decides.  Null and empty texts
     have no candidates.  Repeated rows give repeated findings.
     """
@@ -166,22 +204,25 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None
              .select("row", "doc_id", "text", "place.*"))
     found = found.select(
         "row", "doc_id", "candidate", "before", "after", F.expr("locate(candidate, text)").alias("first_char"),
-        ((F.length("text") - F.length(F.replace("text", "candidate"))) / F.length("candidate")).cast("int").alias("places"))
+        F.regexp_count("text", _whole("candidate")).alias("places"), F.xxhash64("text").alias("text_hash"))
+    found = (found.join(F.broadcast(common_words(docs)), F.lower("candidate") == F.col("common_word"), "left")
+             .withColumn("common", F.col("common_word").isNotNull().cast("double")))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(describe(found))
     return (model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
-            .groupBy("row", "doc_id", "candidate", "first_char", "places").agg(F.max("probability").alias("probability"))
+            .groupBy("row", "doc_id", "text_hash", "candidate", "first_char", "places").agg(F.max("probability").alias("probability"))
             .drop("row").withColumn("is_secret", F.col("probability") >= threshold))
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<secret>") -> DataFrame:
     """Replace found secrets in the texts of their documents; other columns and all rows stay."""
-    secrets = (findings.where("is_secret").groupBy("doc_id")
-               .agg(F.reverse(F.sort_array(F.collect_set(F.struct(F.length("candidate"), "candidate")))).alias("secrets"))
-               .withColumnRenamed("doc_id", "secret_doc"))
+    pattern = _whole("candidate")
+    secrets = (findings.where("is_secret").groupBy(F.col("doc_id").alias("secret_doc"), F.col("text_hash").alias("secret_text"))
+               .agg(F.reverse(F.sort_array(F.collect_set(F.struct(F.length("candidate"), pattern.alias("pattern"))))).alias("secrets")))
     cleaned = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(F.aggregate(
-        "secrets", F.col("text"), lambda text, secret: F.replace(text, secret["candidate"], F.lit(mask))))
-    joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("secret_doc")), "left")
-    return joined.withColumn("text", cleaned).select(*docs.columns)
+        "secrets", F.col("text"), lambda text, secret: F.regexp_replace(text, secret["pattern"], F.lit(mask))))
+    # The text's hash keeps rows apart that share an id or have none.
+    same = F.col("doc_id").eqNullSafe(F.col("secret_doc")) & (F.xxhash64("text") == F.col("secret_text"))
+    return docs.join(secrets, same, "left").withColumn("text", cleaned).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

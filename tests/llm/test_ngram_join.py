@@ -1,4 +1,4 @@
-from shoplens.llm.ngram_join import jaccard_components, near_duplicates
+from shoplens.llm.ngram_join import jaccard_components, one_per_group, near_duplicates
 
 
 def shingles(text):
@@ -72,3 +72,16 @@ def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in jaccard_components(docs).collect())
     assert found == [(0, 1, 0), (0, 37, 1), (1, 36, 1), (1, 36, 1), (2, 37, 1), (3, 37, 1)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: copies with repeated and missing ids, and texts of their own.
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(4, text, "a"), (4, text, "a"), (4, text, "b"), (9, text + " more", "a"), (None, text, "a"),
+            (None, "no id here", "a"), (None, "no id here", "b"), (5, "on its own", "a"), (6, None, "a"), (7, "", "a"), (None, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id string")
+    kept = one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (4, text, "a"), (None, "no id here", "a"), (5, "on its own", "a"), (6, None, "a"), (7, "", "a"), (None, None, "a")]))
+    assert one_per_group(docs.limit(0)).count() == 0
