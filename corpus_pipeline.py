@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.bpe import decode_ids, encode_texts
 from shoplens.llm.decontamination import contaminated
-from shoplens.llm.ngram_join import jaccard_components
+from shoplens.llm.ngram_join import one_per_group
 from shoplens.llm.secrets import find_secrets, redact_secrets
 from shoplens.llm.storage import Scratch
 from shoplens.llm.toxicity import drop_toxic, fit_toxicity
@@ -24,9 +24,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    copies = jaccard_components(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Of rows that repeat that id one stays, the first by its other columns.  A
+    text without an id goes if its group has one with an id.
+    """
+    return one_per_group(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
