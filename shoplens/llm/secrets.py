@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import Scratch
+
 CONTEXT_CHARS = 40
 #: The text before a place and after it.  A lookbehind tries short spans first and counts some characters twice.
 BEFORE = rf"(?<=((?s:\A.{{0,{2 * CONTEXT_CHARS}}}|.{{{CONTEXT_CHARS}}})))"
@@ -30,10 +32,10 @@ ASSIGNED = (r"(?i)(?:(?:token|secret|passw|passphrase|pwd|api.?key|access.?key|p
             + r"(?=((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<![\"'])[^\s\"']\S*(?<![,;.:)\]}>\"'])|[^\s\"']+)"
             + AFTER + ")")
 #: The same groups: the password in an address, and everything between the marks of a private key.
-ADDRESS = r"(?<=://[^\s:/@]{0,64}:)" + BEFORE + r"([^\s:/@]+)(?=@)" + AFTER
-KEY_BLOCK = (r"(?<=PRIVATE KEY-----)\s*" + BEFORE + r"([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{14,}[A-Za-z0-9+/=])(?=\s*-----END)" + AFTER)
-#: Most frequent words of the corpus that count as common, if they are used this often at least.
-COMMON_WORDS, COMMON_USES = 20_000, 5
+ADDRESS = r"://[^\s:/@]{0,64}:" + BEFORE + r"([^\s:/@]+)(?=@)" + AFTER
+KEY_BLOCK = (r"PRIVATE KEY-----\s*" + BEFORE + r"([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{14,}[A-Za-z0-9+/=])(?=\s*-----END)" + AFTER)
+#: A word is common if the texts use it this often besides the places where it is a candidate.
+COMMON_USES = 5
 
 #: Words that make up file names and identifiers rather than keys.
 KNOWN_WORDS = ("access|account|admin|api|app|archive|backup|base|build|cache|client|code|config|copy|data|date|default|"
@@ -181,11 +183,16 @@ def _whole(candidate: str) -> Column:
     return F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
 
 
-def common_words(docs: DataFrame) -> DataFrame:
-    """The most frequent words of all texts in lower case, ``COMMON_WORDS`` at most, from a sketch of fixed size."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) > 2")
-    top = words.agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {8 * COMMON_WORDS})").alias("top"))
-    return top.select(F.inline("top")).where(F.col("count") >= COMMON_USES).select(F.col("item").alias("common_word"))
+def common_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Those candidates in ``found``, in lower case, that all texts together use as ordinary words.
+
+    Only words that are candidates are counted, so nearly all others are dropped before the shuffle.
+    """
+    asked = (found.where(F.col("candidate").rlike(r"^\p{L}+$"))
+             .groupBy(F.lower("candidate").alias("common_word")).agg(F.count("*").alias("places")))
+    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("common_word"))
+    return (words.join(asked, "common_word").groupBy("common_word", "places").count()
+            .where(F.col("count") >= F.col("places") + COMMON_USES).select("common_word"))
 
 
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None = None,
@@ -205,7 +212,8 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None
     found = found.select(
         "row", "doc_id", "candidate", "before", "after", F.expr("locate(candidate, text)").alias("first_char"),
         F.regexp_count("text", _whole("candidate")).alias("places"), F.xxhash64("text").alias("text_hash"))
-    found = (found.join(F.broadcast(common_words(docs)), F.lower("candidate") == F.col("common_word"), "left")
+    found = Scratch(docs.sparkSession, "secrets").store(found)
+    found = (found.join(common_words(docs, found), F.lower("candidate") == F.col("common_word"), "left")
              .withColumn("common", F.col("common_word").isNotNull().cast("double")))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(describe(found))
     return (model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
