@@ -21,6 +21,8 @@ from shoplens.llm.storage import Scratch, broadcast_value
 from shoplens.llm.words import PUNCTUATION, Words, grams, pieces, split_words
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Seeds that a passage must share with an item, if the item is long enough for a copy to keep as many.
+HITS = 3
 #: Slots of the table that tells seeds from other words; its size doesn't depend on the number of items.
 SLOTS = 1 << 22
 
@@ -68,13 +70,16 @@ def _seeds(items: DataFrame) -> DataFrame:
 
 
 class _Reach:
-    """The size of the largest item with a seed in each hash slot, 0 where there is none."""
+    """Per hash slot the size of the largest item with a seed there, 0 without one, and the fewest hits that any needs."""
 
     def __init__(self, seeds: DataFrame):
+        hits = F.min("hits") if "hits" in seeds.columns else F.lit(1)
         known = (seeds.groupBy(F.col("seed").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
-                 .agg(F.max("size").alias("size"), F.min("size").alias("least")).toArrow())
+                 .agg(F.max("size").alias("size"), F.min("size").alias("least"), hits.alias("hits")).toArrow())
         self.sizes = np.zeros(SLOTS, np.int64)
         self.sizes[known.column("slot").to_numpy()] = known.column("size").to_numpy()
+        self.hits = np.zeros(SLOTS, np.int8)
+        self.hits[known.column("slot").to_numpy()] = known.column("hits").to_numpy()
         self.alone = 1 in known.column("least").to_pylist()
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
@@ -94,10 +99,13 @@ def _rarest(seeds: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
 
     uses = (docs.select("text").mapInArrow(run, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses")))
     # A replaced word costs 3 of 2 * size points and breaks two pairs.
-    needed = 2 * F.floor(2 * F.col("size") * (1 - threshold) / 3) + 1
-    order = Window.partitionBy("item").orderBy(F.coalesce("uses", F.lit(0)), "seed")
-    return (seeds.join(uses, "seed", "left").withColumn("rank", F.row_number().over(order))
-            .where((F.col("rank") <= needed) & F.col("uses").isNotNull()).select("item", "seed", "size"))
+    lost = 2 * F.floor(2 * F.col("size") * (1 - threshold) / 3)
+    item = Window.partitionBy("item")
+    return (seeds.join(uses, "seed", "left")
+            .withColumn("hits", F.greatest(F.lit(1), F.least(F.lit(HITS), F.count("*").over(item) - lost)).cast("int"))
+            .withColumn("rank", F.row_number().over(item.orderBy(F.coalesce("uses", F.lit(0)), "seed")))
+            .where((F.col("rank") <= lost + F.col("hits")) & F.col("uses").isNotNull())
+            .select("item", "seed", "size", "hits"))
 
 
 def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -122,6 +130,15 @@ def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
                 order = np.argsort(low, kind="stable")
                 hit, low, high, row = hit[order], low[order], np.maximum.accumulate(high[order]), row[order]
                 starts = np.flatnonzero(np.r_[True, low[1:] >= high[:-1]])
+                # Chance hits stand alone; a copy has at least as many different seeds as its item needs.
+                cuts = np.r_[starts, len(hit)]
+                enough = [len(np.unique(hashes[hit[a:b]])) >= known.value.hits[hashes[hit[a:b]] & (SLOTS - 1)].min()
+                          for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                kept = np.repeat(enough, np.diff(cuts))
+                starts = (np.cumsum(kept) - kept)[starts[enough]]
+                hit, low, high, row = hit[kept], low[kept], high[kept], row[kept]
+                if not len(hit):
+                    continue
                 owner, ends = row[starts], np.r_[starts[1:], len(hit)] - 1
                 texts = [words.data[words.starts[a]:words.ends[b - 1]].tobytes().decode()
                          for a, b in zip(low[starts], high[ends], strict=True)]
@@ -151,7 +168,8 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> D
     seeds = scratch.store(_rarest(scratch.store(_seeds(items)), docs, threshold))
     passages = scratch.store(_passages(docs, seeds))
     hits = passages.select("doc_id", "first_word", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = hits.join(seeds, "seed").select("doc_id", "first_word", "item").distinct()
+    pairs = (hits.distinct().join(seeds, "seed").groupBy("doc_id", "first_word", "item", "hits").count()
+             .where("count >= hits").select("doc_id", "first_word", "item"))
     item_texts = items.select("item", "item_id", F.col("text").alias("item_text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
