@@ -24,7 +24,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Seeds that a passage must share with an item, if the item is long enough for a copy to keep as many.
 HITS = 3
 #: Slots of the table that tells seeds from other words; its size doesn't depend on the number of items.
-SLOTS = 1 << 22
+SLOTS = 1 << 20
 
 
 def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
@@ -76,14 +76,14 @@ class _Reach:
         hits = F.min("hits") if "hits" in seeds.columns else F.lit(1)
         known = (seeds.groupBy(F.col("seed").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
                  .agg(F.max("size").alias("size"), F.min("size").alias("least"), hits.alias("hits")).toArrow())
-        self.sizes = np.zeros(SLOTS, np.int64)
+        self.sizes = np.zeros(SLOTS, np.int32)
         self.sizes[known.column("slot").to_numpy()] = known.column("size").to_numpy()
         self.hits = np.zeros(SLOTS, np.int8)
         self.hits[known.column("slot").to_numpy()] = known.column("hits").to_numpy()
         self.alone = 1 in known.column("least").to_pylist()
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        return self.sizes[hashes & (SLOTS - 1)]
+        return self.sizes[hashes & (SLOTS - 1)].astype(np.int64)
 
 
 def _rarest(seeds: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
