@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from shoplens.operators import customers, quality, trends
+from shoplens.operators import customers, features, quality, sales, trends
 from shoplens.sources.tables import (CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA,
                                      PRODUCTS_SCHEMA, ShopTables)
 
@@ -98,3 +98,20 @@ def test_quintile_scores(spark):
         "customer_id long, days_since_last_order int, total_orders long, total_spent decimal(18,2)")
     assert {r.customer_id: r.rfm_cell for r in customers.rfm_scores(base).collect()} == {
         1: "543", 2: "311", 3: "224", 4: "135", 5: "452"}
+
+
+def test_buyers_and_their_features(shop):
+    day = dt.date
+    assert _rows(sales.top_customers(shop)) == [
+        (1, None, "Regular", "Jordan", 3, D("35.00"), D("8.75"), day(2023, 1, 10), day(2023, 9, 1)),
+        (2, None, "Premium", "Egypt", 2, D("20.00"), D("10.00"), day(2023, 1, 31), day(2023, 7, 30))]
+    assert _rows(sales.customer_churn_status(shop, days=500)) == [
+        (2, None, "Premium", "Egypt", day(2023, 7, 30), 2, D("20.00"), 520, "Churned"),
+        (1, None, "Regular", "Jordan", day(2023, 9, 1), 3, D("35.00"), 487, "Active")]
+    base = features.churn_base_features(shop, days=500)
+    assert sorted(_rows(base)) == [
+        (1, "Regular", "Jordan", None, 3, D("35.00"), D("8.75"), day(2023, 9, 1), day(2023, 1, 10), 487, 0),
+        (2, "Premium", "Egypt", None, 2, D("20.00"), D("10.00"), day(2023, 7, 30), day(2023, 1, 31), 520, 1)]
+    vectors = {r.customer_id: (r.features[1:], r.label) for r in features.churn_feature_vectors(base).collect()}
+    assert vectors == {1: ([3.0, 35.0, 8.75, 234.0, pytest.approx(3 / 7.8), 1.0, 1.0], 0.0),
+                       2: ([2.0, 20.0, 10.0, 180.0, pytest.approx(2 / 6), 0.0, 0.0], 1.0)}

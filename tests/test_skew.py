@@ -29,9 +29,9 @@ def skewed_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["sales_overview", "category_sales", "top_customers", "country_sales",
+@pytest.mark.parametrize("name", ["sales_overview", "category_sales", "top_customers_by_country", "country_sales",
                                   "segment_sales", "revenue_rollup_cube", "orders_quarantine",
                                   "customer_cohort_retention", "rfm_scores", "top_products_by_category",
-                                  "churn_base_features", "return_rate_by_product"])
+                                  "customer_value_summary", "return_rate_by_product"])
 def test_reports_under_skew(spark, skewed_dir, name):
     assert_same_rows(getattr(reports, name)(spark, skewed_dir), skewed_dir, reference_sql(name))
