@@ -442,10 +442,11 @@ def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily completed revenue, streamed from the order lines stored in ``folder``."""
-    out = _stream_dir(spark, "daily_revenue", folder, "shop_order_items", "shop_orders")
+    out = _stream_dir(spark, "settled_revenue", folder, "shop_order_items", "shop_orders")
     t = read_shop_tables(spark, folder)
     feeds.run_to_end(feeds.start_daily_revenue(
         spark, table_path(folder, "shop_order_items") + "*", t.orders, out))
+    feeds.settle_daily_revenue(spark, t.orders, out)
     return feeds.read_daily_revenue(spark, out)
 
 
