@@ -3,8 +3,13 @@
 A merge list fixes how far the text behind a token can change that token.
 ``BytePairs`` computes this bound once.  Long words are then encoded window by
 window: tokens that end further than the bound before the window's end are
-stable and are emitted, and encoding goes on behind them, so memory depends
-on the merge list and not on the text.  Short words come from a bounded cache.
+stable and are emitted, and encoding goes on behind them, so the symbols held
+depend on the merge list and not on the text.  Short words come from a cache
+bounded in words and in their length.
+
+Which characters are letters or numbers, and their lower case, differs between
+Unicode versions.  Text beyond ASCII is therefore lower-cased and split with the
+tables of the ``tokenizers`` library, whose ids these must equal.
 
 Vocabulary files are the JSON files of public tokenizers with word-end
 suffixes; every task reads its own copy from the broadcast text.
@@ -16,25 +21,30 @@ import codecs
 import json
 import os
 import re
-import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from shoplens.llm.storage import broadcast_value
 
 SLICE_CHARS = 1 << 16
 CACHED_WORDS = 1 << 19
+#: Longer runs without white space are encoded afresh each time.
+CACHED_CHARS = 64
 WORD_FILE = "word_bpe_49k.json"
 
 #: Unicode white space.  ``str.split`` also parts at the four characters below.
 _BLANK = re.compile("[\t-\r \x85\xa0  -     　]+")
 _MORE_BLANKS = re.compile("[\x1c-\x1f]")
+#: No word, special token or composed character reaches across the place before an ASCII digit.
+_DIGIT = re.compile("[0-9]")
 
 
 def byte_letters() -> list[str]:
@@ -59,7 +69,11 @@ class BytePairs:
         letters = byte_letters()
         self.inner = [self.vocabulary[c] for c in letters]
         self.final = [self.vocabulary[c + "</w>"] for c in letters]
-        self.word_pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_words = re.compile(pattern.replace("[\\p{L}]", "[a-z]").replace("[\\p{N}]", "[0-9]")
+                                      .replace("\\p{L}\\p{N}", "a-z0-9"), re.ASCII)
+        self.fold = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         size = 1 + max([*self.vocabulary.values(), *self.special.values()])
@@ -138,20 +152,39 @@ class BytePairs:
                 done = end
             held = held[done:]
 
+    def words(self, text: str) -> Iterator[str]:
+        """Lower-case words of text without white space and special tokens."""
+        if text.isascii():
+            for found in self.ascii_words.finditer(text.lower()):
+                yield found.group()
+        else:
+            for word, _ in self.splitter.pre_tokenize_str(self.fold.normalize_str(text)):
+                yield word
+
     def encode_chunk(self, chunk: str) -> bytes:
         """Token ids of text without white space, as little-endian 32-bit integers."""
-        ids: list[int] = []
+        ids = array("I")
         for part in self.special_pattern.split(chunk) if self.special_pattern else [chunk]:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            lower = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for word in self.word_pattern.findall(lower):
+            for word in self.words(part):
                 data = word.encode()
-                symbols = [self.inner[b] for b in data]
-                symbols[-1] = self.final[data[-1]]
-                ids.extend(self.merge(symbols) if len(symbols) <= 64 else self.stream(symbols))
-        return np.array(ids, "<u4").tobytes()
+                last = self.final[data[-1]]
+                if len(data) <= 64:
+                    ids.extend(self.merge([*map(self.inner.__getitem__, data[:-1]), last]))
+                else:
+                    ids.extend(self.stream(chain(map(self.inner.__getitem__, memoryview(data)[:-1]), [last])))
+        return np.frombuffer(ids, np.uint32).astype("<u4").tobytes() if ids else b""
+
+    def encode_long(self, chunk: str) -> Iterator[bytes]:
+        """Token ids of a long chunk, cut before digits into slices where it has any."""
+        at = 0
+        while at < len(chunk):
+            digit = _DIGIT.search(chunk, at + SLICE_CHARS)
+            end = digit.start() if digit else len(chunk)
+            yield self.encode_chunk(chunk[at:end])
+            at = end
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Token ids of a whole text, slice by slice."""
@@ -162,14 +195,18 @@ class BytePairs:
             part = text[at:end]
             at = end
             chunks = _BLANK.split(part) if _MORE_BLANKS.search(part) else part.split()
-            for chunk in set(chunks).difference(cache):
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                    for old in set(chunks):
-                        cache[old] = self.encode_chunk(old)
-                    break
+            new = set(chunks).difference(cache)
+            if len(cache) + len(new) > CACHED_WORDS:
+                cache.clear()
+                new = set(chunks)
+            long = {chunk for chunk in new if len(chunk) > CACHED_CHARS}
+            for chunk in new - long:
                 cache[chunk] = self.encode_chunk(chunk)
-            yield b"".join(map(cache.__getitem__, chunks))
+            if long:
+                for chunk in chunks:
+                    yield from self.encode_long(chunk) if chunk in long else [cache[chunk]]
+            else:
+                yield b"".join(map(cache.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> Iterator[str]:
         """Text of token ids, slice by slice: token texts parted by blanks."""

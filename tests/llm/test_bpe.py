@@ -1,13 +1,14 @@
 import hashlib
 import os
 import struct
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shoplens.llm.bpe import WORD_FILE, BytePairs, token_digests
+from shoplens.llm.bpe import CACHED_CHARS, WORD_FILE, BytePairs, token_digests
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
 
@@ -42,8 +43,28 @@ def test_same_ids_and_text_for_odd_texts(ours, theirs, text):
 @settings(max_examples=150, deadline=None)
 @given(st.text(st.characters(codec="utf-8", max_codepoint=0x2FFF), max_size=60))
 def test_same_ids_for_any_text(ours, theirs, text):
-    if all(c.isprintable() or c.isspace() for c in text):
-        check(ours, theirs, text)
+    check(ours, theirs, text)
+
+
+def test_same_ids_for_every_character(ours, theirs):
+    everything = [chr(i) for i in range(1, 0x20000) if not 0xD800 <= i < 0xE000]
+    for at in range(0, len(everything), 4096):
+        check(ours, theirs, " ".join(f"a{c}b {c}" for c in everything[at:at + 4096]))
+
+
+def test_memory_for_text_without_blanks_stays_near_its_own_size(ours, theirs):
+    def most(text):
+        tracemalloc.start()
+        assert sum(len(part) for part in ours.encode(text))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    for unit in ("Abc9é", "the"):
+        short, long = unit * 40_000, unit * 120_000
+        check(ours, theirs, short)
+        assert most(long) - most(short) < 8 * (len(long) - len(short))
+    assert all(len(chunk) <= CACHED_CHARS for chunk in ours.cache)
 
 
 @settings(max_examples=30, deadline=None)
