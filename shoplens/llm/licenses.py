@@ -3,6 +3,13 @@
 Notices are sets of words.  A run of words matches when it holds the share
 ``containment`` of a notice's words, all words that tell the notice from
 similar ones, and none that belong to another licence.
+
+Notices and runs are joined as sets.  The words of all notices are ordered by how
+often the whole corpus uses them.  A run that holds enough of a notice must hold
+one of the notice's rarest words, so only the surroundings of these few
+places are looked at (prefix filter), and only where the text is long enough
+(length filter) and holds enough of the notice's commoner words near the place
+(positional filter).  The remaining runs are counted exactly.
 """
 
 from __future__ import annotations
@@ -151,43 +158,127 @@ def _held(places: np.ndarray, words: np.ndarray, begins: np.ndarray, width: int,
     return np.cumsum(np.bincount(low, minlength=total + 1) - np.bincount(places + 1, minlength=total + 1))[:total]
 
 
+class _Sought(NamedTuple):
+    """A notice ready for the join; words are numbers into the list of known words."""
+
+    label: str
+    text: np.ndarray
+    needed: np.ndarray
+    barred: np.ndarray
+    width: int
+    #: Different words of the notice that a run must hold.
+    least: int
+    #: Per known word: its place among the notice's words, rarest first, or -1.
+    position: np.ndarray
+
+
+def known_words(notices: list[Notice]) -> np.ndarray:
+    """Hashes of all words that the notices mention, ascending."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(_hashes(t) for n in notices for t in n[1:])]))
+
+
+def word_uses(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """How often all whole texts together use each known word."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(known), np.int64)
+        for batch in batches:
+            for piece in pieces(batch):
+                total += np.bincount(_known_places(split_words(piece.column(0), PUNCTUATION), known)[1], minlength=len(known))
+        yield pa.RecordBatch.from_pydict({"word": np.arange(len(known)), "uses": total})
+
+    uses = np.zeros(len(known), np.int64)
+    if len(known):
+        for row in docs.select("text").mapInArrow(counted, "word long, uses long").groupBy("word").sum("uses").collect():
+            uses[row[0]] = row[1]
+    return uses
+
+
+def _known_places(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of known words, and which word stands there."""
+    at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+    places = np.flatnonzero(known[at] == words.hashes)
+    return places, at[places]
+
+
 class Notices:
-    """Finds every window of words that holds enough of a notice."""
+    """Joins runs of words with the notices that they hold enough of."""
 
-    def __init__(self, notices: list[Notice], containment: float):
-        self.notices = [(n.label, *(np.unique(_hashes(t)) for t in (n.text, n.needed, n.barred)),
-                         int(np.ceil(SLACK * len(_hashes(n.text))))) for n in notices]
-        self.containment = containment
-        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w for n in self.notices for w in n[1:4])]))
+    def __init__(self, notices: list[Notice], containment: float, known: np.ndarray, uses: np.ndarray):
+        self.known = known
+        rank = np.empty(len(known), np.int64)
+        rank[np.lexsort((known, uses))] = np.arange(len(known))
+        self.notices = []
+        for notice in notices:
+            text, needed, barred = (np.searchsorted(known, np.unique(_hashes(t))) for t in notice[1:])
+            position = np.full(len(known), -1)
+            position[text[np.argsort(rank[text])]] = np.arange(len(text))
+            least = max(1, int(np.ceil(containment * len(text) - 1e-9)))
+            self.notices.append(_Sought(notice.label, text, needed, barred, int(np.ceil(SLACK * len(_hashes(notice.text)))),
+                                        least, position))
+
+    def _stretches(self, sought: _Sought, places: np.ndarray, slots: np.ndarray, rows: np.ndarray,
+                   bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and past-the-end word of all stretches that can hold a matching run."""
+        position = sought.position[slots]
+        prefix = len(sought.text) - sought.least + 1
+        long = bounds[rows + 1] - bounds[rows] >= sought.least
+        kept = []
+        for i in np.unique(position[(position >= 0) & (position < prefix) & long]):
+            # If this is the rarest shared word, all others shared come later in the order and stand near.
+            others = places[position >= i]
+            here = np.flatnonzero((position == i) & long)
+            low = np.maximum(bounds[rows[here]], places[here] - sought.width + 1)
+            high = np.minimum(bounds[rows[here] + 1], places[here] + sought.width)
+            near = np.searchsorted(others, high) - np.searchsorted(others, low)
+            enough = near >= sought.least
+            kept.append(np.stack([low[enough], high[enough], rows[here][enough]]))
+        if not kept:
+            return places[:0], places[:0]
+        low, high, row = np.concatenate(kept, axis=1)
+        order = np.lexsort((high, low))
+        low, high, row = low[order], high[order], row[order]
+        new = np.ones(len(low), bool)
+        new[1:] = (low[1:] > high[:-1]) | (row[1:] != row[:-1])
+        return low[new], high[np.append(new[1:], True)] if len(low) else high
 
     def matches(self, words: Words) -> Iterator[tuple[int, str, int, int, float]]:
         """(first word, label, first and last word of the window, containment), the best of each run of windows."""
         if not len(self.known) or not len(words.hashes):
             return
-        at = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
-        hits = np.flatnonzero(self.known[at] == words.hashes)
-        slots, total = at[hits], len(words.hashes)
+        places, slots = _known_places(words, self.known)
         present = np.bincount(slots, minlength=len(self.known)) > 0
         bounds = np.searchsorted(words.rows, np.arange(len(words.offsets)))
-        begins = bounds[words.rows[hits]]
-        for label, text, needed, barred, width in self.notices:
-            if not present[np.searchsorted(self.known, needed)].all():
+        for sought in self.notices:
+            if not present[sought.needed].all():
+                continue
+            low, high = self._stretches(sought, places, slots, words.rows[places], bounds)
+            if not len(low):
                 continue
+            # Lay the stretches end to end and count in these only.
+            base = np.concatenate([[0], np.cumsum(high - low)])
+            stretch = np.searchsorted(low, places, "right") - 1
+            inside = (stretch >= 0) & (places < high[stretch])
+            stretch, held_slots = stretch[inside], slots[inside]
+            moved, begins = places[inside] - low[stretch] + base[stretch], base[stretch]
 
             def held(some: np.ndarray) -> np.ndarray:
                 flags = np.zeros(len(self.known), bool)
-                flags[np.searchsorted(self.known, some)] = True
-                mine = flags[slots]
-                return _held(hits[mine], slots[mine], begins[mine], width, total)
+                flags[some] = True
+                mine = flags[held_slots]
+                return _held(moved[mine], held_slots[mine], begins[mine], sought.width, int(base[-1]))
 
-            common = held(text)
-            good = np.flatnonzero((common >= self.containment * len(text) - 1e-9) & (held(needed) == len(needed))
-                                  & (held(barred) == 0))
-            runs = np.flatnonzero((np.diff(good) > 1) | (np.diff(words.rows[good]) > 0)) + 1
-            for run in np.split(good, runs) if len(good) else ():
-                best = int(run[len(run) - 1 - np.argmax(common[run][::-1])])
-                end = min(best + width, int(bounds[words.rows[best] + 1]))
-                yield best, label, best, end - 1, float(common[best] / len(text))
+            common = held(sought.text)
+            good = np.flatnonzero((common >= sought.least) & (held(sought.needed) == len(sought.needed))
+                                  & (held(sought.barred) == 0))
+            stretch = np.searchsorted(base, good, "right") - 1
+            first = good - base[stretch] + low[stretch]
+            runs = np.flatnonzero((np.diff(first) > 1) | (np.diff(words.rows[first]) > 0)) + 1
+            for run in np.split(np.arange(len(good)), runs) if len(good) else ():
+                shared = common[good[run]]
+                pick = run[len(run) - 1 - np.argmax(shared[::-1])]
+                best = int(first[pick])
+                end = min(best + sought.width, int(bounds[words.rows[best] + 1]))
+                yield best, sought.label, best, end - 1, float(common[good[pick]] / len(sought.text))
 
 
 def scan_licenses(docs: DataFrame, notices: list[Notice] | None = None, containment: float = 0.8) -> DataFrame:
@@ -195,14 +286,16 @@ def scan_licenses(docs: DataFrame, notices: list[Notice] | None = None, containm
 
     ``docs`` needs doc_id and text; other columns are ignored.  Notices
     are looked for in every run of words a little longer than themselves, line
-    ends or not.  Returns one row per input row: doc_id, n_words, n_base
+    ends or not; the words' uses are counted over ``docs`` first.  Returns one row per input row: doc_id, n_words, n_base
     (places of the phrases), first_word and last_word (smallest and largest
     start of those places), base_labels, labels (notices' labels too), score
     (1 with a phrase, else the best containment, else 0) and matches (label,
     first and last word of the window, containment).  Null and empty texts
     have no words and no labels.
     """
-    known = Notices(NOTICES if notices is None else notices, containment)
+    notices = NOTICES if notices is None else notices
+    mentioned = known_words(notices)
+    known = Notices(notices, containment, mentioned, word_uses(docs, mentioned))
     phrases = [(label, _hashes(phrase)) for phrase, label in PHRASES.items()]
     match_type = "array<struct<label:string,first_word:long,last_word:long,containment:double>>"
 

@@ -1,7 +1,13 @@
 import math
 import re
 
-from shoplens.llm.licenses import NOTICES, PHRASES, SLACK, license_notices, scan_licenses
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from shoplens.llm.licenses import (NOTICES, PHRASES, SLACK, Notice, Notices, known_words, license_notices,
+                                   scan_licenses)
+from shoplens.llm.words import PUNCTUATION, split_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -60,3 +66,27 @@ def test_wrapped_notices_and_similar_licences(spark):
              "\n".join(whole[20:]): "mit", "Released under the BSD license": ""}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
+@pytest.mark.parametrize("containment", [0.3, 0.6, 0.8, 1.0])
+def test_filters_lose_no_run_whatever_the_word_order(containment):
+    draw = np.random.default_rng(5)
+    notices = [Notice("a", "p q r s t u v w x y", "p"), Notice("b", "a b c d e p", "a", "z"), Notice("c", "k k l", "")]
+    known = known_words(notices)
+    for _ in range(150):
+        texts = [" ".join(draw.choice(list("abcdeklpqrstuvwxyz0123"), draw.integers(0, 60))) for _ in range(4)]
+        joined = Notices(notices, containment, known, draw.integers(0, 9, len(known)))
+        words = split_words(pa.array(texts), PUNCTUATION)
+        found = {(int(words.rows[m[0]]), m[1], round(m[4], 9)) for m in joined.matches(words)}
+        best = {(row, label): max(s for r, n, s in found if (r, n) == (row, label)) for row, label, _ in found}
+        expected = {}
+        for row, text in enumerate(texts):
+            parts = text.split()
+            for notice in notices:
+                sought, needed, barred = (set(part.split()) for part in notice[1:])
+                width = math.ceil(SLACK * len(notice.text.split()))
+                for window in (set(parts[i:i + width]) for i in range(len(parts))):
+                    share = round(len(window & sought) / len(sought), 9)
+                    if share >= containment - 1e-9 and needed <= window and not window & barred:
+                        expected[row, notice.label] = max(share, expected.get((row, notice.label), 0))
+        assert best == expected
