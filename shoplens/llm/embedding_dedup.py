@@ -35,6 +35,8 @@ from shoplens.llm.storage import Scratch, broadcast_value
 CORE = 0.6
 #: Lists whose vectors are compared in one call.
 SHELF = 16
+#: Distances between vectors and centroids that are held at once, 32 MB in double precision.
+DISTANCES = 1 << 22
 
 
 class Index(NamedTuple):
@@ -58,8 +60,16 @@ class Index(NamedTuple):
         return codes.astype(np.uint8), np.sqrt(((residuals - coded) ** 2).sum(axis=(0, 2)))
 
 
+def _rows_at_once(centres: np.ndarray) -> int:
+    return min(2048, max(1, DISTANCES // len(centres)))
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(points @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
+    half, step = (centres ** 2).sum(axis=1) / 2, _rows_at_once(centres)
+    found = np.zeros(len(points), np.int64)
+    for at in range(0, len(points), step):
+        found[at:at + step] = np.argmax(points[at:at + step] @ centres.T - half, axis=1)
+    return found
 
 
 def _k_means(points: np.ndarray, k: int, rounds: int, rng: np.random.Generator) -> np.ndarray:
@@ -198,7 +208,6 @@ def _links(vectors: DataFrame, dimensions: int, rows: int, threshold: float, vis
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        half = (index.centroids ** 2).sum(axis=1) / 2
         for whole in batches:
             for at in range(0, whole.num_rows, 2048):
                 batch = whole.slice(at, 2048)
@@ -206,7 +215,7 @@ def _links(vectors: DataFrame, dimensions: int, rows: int, threshold: float, vis
                 rows, unit = _unit(pa.concat_arrays([batch.column("embedding")]), dimensions)
                 if not len(rows):
                     continue
-                home = np.argmin(half - unit @ index.centroids.T, axis=1)
+                home = _nearest(unit, index.centroids)
                 codes, errors = index.encode(unit, home)
                 distance = np.linalg.norm(unit - index.centroids[home], axis=1)
                 kept = batch.take(pa.array(rows))
@@ -230,10 +239,10 @@ def _links(vectors: DataFrame, dimensions: int, rows: int, threshold: float, vis
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids = shared.value.centroids
         squares = (centroids ** 2).sum(axis=1)
-        nearest = min(visits or 1, len(centroids))
+        nearest, step = min(visits or 1, len(centroids)), _rows_at_once(centroids)
         for whole in batches:
-            for at in range(0, whole.num_rows, 2048):
-                batch = whole.slice(at, 2048)
+            for at in range(0, whole.num_rows, step):
+                batch = whole.slice(at, step)
                 unit = _raw(batch.column("vector").to_pandas(), number)
                 far = np.sqrt(np.maximum(1 + squares - 2 * unit @ centroids.T, 0))
                 limit = np.partition(far, nearest - 1, axis=1)[:, nearest - 1:nearest]

@@ -1,6 +1,8 @@
+import tracemalloc
+
 import numpy as np
 
-from shoplens.llm.embedding_dedup import link_vectors
+from shoplens.llm.embedding_dedup import fit_index, link_vectors
 
 
 def brute(vectors, threshold=0.9):
@@ -82,3 +84,15 @@ def test_vectors_that_cannot_be_compared(spark):
     assert all(found[i] == (0, i) for i in (3, 4, 5, 6, 7, 8, 9, 10))
     assert link_vectors(docs.limit(0)).count() == 0
     assert link_vectors(docs.where("vec_id = 3")).count() == 1
+
+
+def test_fitting_holds_no_table_of_all_distances(spark):
+    vectors = spark.createDataFrame(
+        [(i, v) for i, v in enumerate(np.random.default_rng(2).normal(size=(12_000, 16)).tolist())],
+        "vec_id long, embedding array<double>")
+    tracemalloc.start()
+    index = fit_index(vectors, 16, 12_000, list_rows=4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Sampled vectors times centroids, in double precision, would take more than 200 MB.
+    assert len(index.centroids) > 2000 and peak < 150e6
