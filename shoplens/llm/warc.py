@@ -107,7 +107,8 @@ def parse_records(content: bytes) -> Iterator[dict]:
         if head >= 0:
             fields = dict(line.split(": ", 1) for line in held[:head].decode().split("\r\n")[1:] if ": " in line)
             need = head + 4 + int(fields["Content-Length"])
-        if need is None or len(held) < need:
+        # A part may end right behind a record; its closing blank lines are awaited, or they would pass for a head.
+        if need is None or len(held) < need + (0 if done else len(END)):
             if done:
                 if held.strip():
                     raise ValueError("the archive ends within a record")
@@ -122,7 +123,7 @@ def parse_records(content: bytes) -> Iterator[dict]:
         row = {name: fields.get(key) for key, name in _FIELDS.items()}
         row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
         yield row | {"payload_bytes": len(block), "payload": block}
-        del held[:need + 4]
+        del held[:need + len(END)]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@ import base64
 import gzip
 import hashlib
 
-from shoplens.llm.warc import archived_pages, assemble_captures, capture_digests, parse_records
+from shoplens.llm.warc import READ_BYTES, archived_pages, assemble_captures, capture_digests, parse_records
 
 
 def digest(html):
@@ -43,3 +43,12 @@ def test_members_and_orphans(spark):
     rows = spark.createDataFrame([("r1", "request", "gone")], "record_id string, record_type string, concurrent_to string")
     capture = assemble_captures(rows).first()
     assert capture.response is None and capture.request.record_id == "r1"
+
+
+def test_a_record_may_end_where_a_read_part_ends():
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <r%d>\r\nContent-Length: %07d\r\n\r\n"
+    for beyond in range(-1, 6):
+        size = READ_BYTES - len(head % (1, 0)) - beyond
+        archive = head % (1, size) + b"x" * size + b"\r\n\r\n" + head % (2, 2) + b"ok\r\n\r\n"
+        found = [(r["record_id"], r["payload_bytes"]) for r in parse_records(gzip.compress(archive))]
+        assert found == [("<r1>", size), ("<r2>", 2)]
