@@ -5,11 +5,12 @@ source or any other column) are hashed in pairs, level by level, up to one
 digest a tree, and these likewise up to one root.  Whoever holds the root can
 later check any row with a handful of sibling digests.
 
-The built levels are stored as node rows, each linked to a node above it,
-and a recursive query climbs from every leaf to the root along these links.
+The built levels are stored as node rows, each linked to a node above it.
 One link passes up to ``LINK_LEVELS`` levels and holds the siblings met on the
-way, so that a billion rows take four links instead of thirty, and the rows
-climbing are shuffled as few times.
+way, so that a billion rows take four links instead of thirty.  A recursive
+query climbs from every node to the root along these links.  The many leaves
+below a node share its path, so they are joined to it once and don't climb
+themselves: what is shuffled stays in proportion to the rows.
 """
 
 from __future__ import annotations
@@ -89,9 +90,10 @@ def _linked(level: DataFrame, height: int, top: Column) -> DataFrame:
 
 def _grown(level: DataFrame, top: Column, scratch: Scratch) -> tuple[DataFrame, list[DataFrame], DataFrame]:
     """Links of ``level``, links of each level above it, and (tree, node, digest) of every tree's last node."""
-    first, above, tops = None, [], None
+    first, above, tops, height = None, [], None, 0
     while first is None or not level.isEmpty():
-        linked = scratch.store(_linked(level, LINK_LEVELS * (len(above) + 1), top))
+        height += LINK_LEVELS
+        linked = scratch.store(_linked(level, height, top))
         raised = linked.select(F.struct(F.col("parent").alias("node")).alias("row"), "tree",
                                F.col("parent_digest").alias("digest"), "place", "size").distinct()
         done = raised.where("size = 1").select("tree", "row.node", "digest")
@@ -133,14 +135,15 @@ def build_manifest(rows: DataFrame, tree: str, order: str, digest: str = "leaf")
                     subroots.select("tree", F.col("digest").alias("subroot")), root and root.digest)
 
 
-def _fold(below: str, link: str) -> str:
-    return f"""unhex(aggregate({link}.siblings, {below}, (below, beside) -> sha2(CASE
-        WHEN beside.left THEN concat(lower(hex(beside.digest)), below)
-        ELSE concat(below, coalesce(lower(hex(beside.digest)), '')) END, 256)))"""
-
-
-def _append(proof: str, link: str) -> str:
-    return f"aggregate({link}.siblings, {proof}, (gone, beside) -> concat(gone, coalesce(beside.digest, X'')))"
+def _paths(manifest: Manifest) -> DataFrame:
+    """(start, above): all siblings between a node and the root, from below."""
+    return manifest.nodes.sparkSession.sql(f"""
+        WITH RECURSIVE climbing(start, node, above) AS (
+            SELECT node, parent, siblings FROM {{links}}
+            UNION ALL
+            SELECT start, link.parent, concat(above, link.siblings)
+            FROM climbing JOIN {{links}} AS link ON climbing.node = link.node)
+        SELECT start, above FROM climbing WHERE node = '{ROOT}' LIMIT ALL""", links=manifest.nodes)
 
 
 def climb(manifest: Manifest, leaves: DataFrame) -> DataFrame:
@@ -151,11 +154,12 @@ def climb(manifest: Manifest, leaves: DataFrame) -> DataFrame:
     root only for an unchanged row, and ``proof``, the bytes of all siblings
     from the leaf to the root.
     """
-    return leaves.sparkSession.sql(f"""
-        WITH RECURSIVE climbing(row, tree, node, folded, proof) AS (
-            SELECT row, tree, parent, {_fold("digest", "leaf")}, {_append("X''", "leaf")} FROM {{leaves}} AS leaf
-            UNION ALL
-            SELECT row, tree, link.parent, {_fold("lower(hex(folded))", "link")}, {_append("proof", "link")}
-            FROM climbing JOIN {{links}} AS link ON climbing.node = link.node)
-        SELECT row, tree, lower(hex(folded)) AS folded, proof FROM climbing WHERE node = '{ROOT}' LIMIT ALL""",
-        leaves=leaves, links=manifest.nodes)
+    # Leaves right below the root have no path above their own siblings.
+    siblings = F.expr("concat(siblings, coalesce(above, array()))")
+    return (leaves.join(_paths(manifest), F.col("parent") == F.col("start"), "left")
+            .select("row", "tree", "digest", siblings.alias("siblings"))
+            .select("row", "tree", F.expr("""
+        aggregate(siblings, digest, (below, beside) -> sha2(CASE
+            WHEN beside.left THEN concat(lower(hex(beside.digest)), below)
+            ELSE concat(below, coalesce(lower(hex(beside.digest)), '')) END, 256))""").alias("folded"), F.expr("""
+        aggregate(siblings, X'', (gone, beside) -> concat(gone, coalesce(beside.digest, X'')))""").alias("proof")))

@@ -67,6 +67,16 @@ def test_roots_and_proofs_equal_a_plain_tree(spark, rows):
     assert sorted((r.row.leaf, hashed(r.proof.hex())) for r in got) == proofs
 
 
+def test_every_level_of_a_high_tree_has_its_own_nodes(spark, monkeypatch):
+    monkeypatch.setattr(m, "LINK_LEVELS", 2)
+    rows = [(i, "en", "t") for i in range(70)] + [(i, "fr", "t") for i in range(3)]
+    root, proofs = plain_manifest(rows)
+    built, got = climbed(spark, rows)
+    assert built.nodes.count() == built.nodes.select("node").distinct().count()
+    assert {r.folded for r in got} == {root}
+    assert sorted((r.row.leaf, hashed(r.proof.hex())) for r in got) == proofs
+
+
 def test_only_changed_rows_miss_the_root(spark):
     built, got = climbed(spark, [(i, "en" if i % 2 else "fr", "t") for i in range(30)], "row.doc_id % 7 = 0")
     assert {r.row.doc_id for r in got if r.folded != built.root} == {0, 7, 14, 21, 28}
@@ -76,3 +86,10 @@ def test_only_changed_rows_miss_the_root(spark):
 def test_an_empty_table_has_no_root(spark):
     built, got = climbed(spark, [])
     assert (built.root, got) == (None, [])
+
+
+def test_leaves_share_the_path_of_their_node(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"),
+                                    m.row_digest(F.col("id")).alias("leaf"))
+    built = m.build_manifest(rows, "lang", "doc_id")
+    assert m._paths(built).count() == built.nodes.count() < 20
