@@ -14,7 +14,9 @@ def sales_fact(t: ShopTables) -> DataFrame:
 
     Attributes of unknown orders, customers and products are null.  Customers are
     joined to orders, not to lines, so an account with very many orders is
-    matched once an order.
+    matched once an order.  Copies of a line share its order id, so one shuffle by order
+    serves both their removal and the join.  Rows are then dealt by month in pieces of the
+    advised size, before the bounded catalog widens them.
     """
     customers = t.customers.select("customer_id", F.col("country").alias("customer_country"), "segment")
     orders = (t.orders.join(customers, "customer_id", "left")
@@ -22,8 +24,9 @@ def sales_fact(t: ShopTables) -> DataFrame:
                       F.lower("status").alias("status"), "shipping_country", "customer_country", "segment"))
     products = t.products.select("product_id", "category", F.col("price").alias("list_price"),
                                  F.col("cost").alias("unit_cost"))
-    return (t.order_items.dropDuplicates(["item_id"]).join(orders, "order_id", "left")
-            .join(products, "product_id", "left")
+    lines = t.order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    return (lines.join(orders, "order_id", "left").hint("rebalance", "order_month")
+            .join(F.broadcast(products), "product_id", "left")
             .select("item_id", "order_id", "customer_id", "product_id", "order_date", "order_month", "status",
                     "shipping_country", "customer_country", "segment", "category", "quantity", "unit_price",
                     "list_price", "unit_cost", "subtotal"))
@@ -32,11 +35,10 @@ def sales_fact(t: ShopTables) -> DataFrame:
 def build_sales_fact(t: ShopTables, path: str) -> DataFrame:
     """Replace the table at ``path``, one folder per order month, and return it read back.
 
-    Rows are dealt by month in pieces of the advised size, so that a month is a few
-    large files and a busy month no single task.
+    As the rows come dealt by month, a month is a few large files and a busy month no single task.
     """
     fact = sales_fact(t)
-    fact.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(path)
+    fact.write.mode("overwrite").partitionBy("order_month").parquet(path)
     return read_sales_fact(t.orders.sparkSession, path, fact.schema)
 
 

@@ -89,3 +89,10 @@ def test_one_month_of_the_wide_table_reads_only_its_folder(spark, scratch):
 
 def test_restatement_of_an_empty_shop(spark):
     assert status_history.revenue_restatement_monthly(shop(spark, [], []), feed(spark).where("false")).collect() == []
+
+
+def test_lines_of_the_wide_table_are_shuffled_by_order_only(spark):
+    orders = [(i, i, dt.date(2024, 1, 5), "completed", "UAE") for i in range(3)]
+    fact = sales_fact.sales_fact(shop(spark, orders, [line(i, i, "1.00") for i in (0, 1, 1, 2, 7)]))
+    assert sorted(r.item_id for r in fact.collect()) == [0, 1, 2, 7]
+    assert "hashpartitioning(item_id" not in fact._jdf.queryExecution().executedPlan().toString()
