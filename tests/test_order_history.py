@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import status_history
+from shoplens.operators import products, status_history
 from shoplens.plans import mart_refresh, sales_fact
 from shoplens.sources.tables import (CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDER_UPDATES_SCHEMA, ORDERS_SCHEMA,
                                      PRODUCTS_SCHEMA, ShopTables)
@@ -96,3 +96,13 @@ def test_lines_of_the_wide_table_are_shuffled_by_order_only(spark):
     fact = sales_fact.sales_fact(shop(spark, orders, [line(i, i, "1.00") for i in (0, 1, 1, 2, 7)]))
     assert sorted(r.item_id for r in fact.collect()) == [0, 1, 2, 7]
     assert "hashpartitioning(item_id" not in fact._jdf.queryExecution().executedPlan().toString()
+
+
+def test_return_rates_count_orders_once_and_hold_no_table_of_them(spark):
+    orders = [(i, i, dt.date(2024, 1, 5), status, "UAE") for i, status in enumerate(
+        ["completed", "returned", "returned", "cancelled"])] + [(1, 1, dt.date(2024, 1, 6), "returned", "UAE")]
+    lines = [line(i, order, "1.00") for i, order in enumerate([0, 0, 1, 1, 2, 3, 9])]
+    t = shop(spark, orders, lines)
+    rates = products.return_rate_by_product(t)
+    assert [(r.sold_orders, r.returned_orders) for r in rates.collect()] == [(3, 2)]
+    assert "HashAggregate(keys=[order_id" not in rates._jdf.queryExecution().executedPlan().toString()
