@@ -186,12 +186,15 @@ def _whole(candidate: str) -> Column:
 def common_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Those candidates in ``found``, in lower case, that all texts together use as ordinary words.
 
-    Only words that are candidates are counted, so nearly all others are dropped before the shuffle.
+    Every word is counted before the counts meet the candidates, so a task shuffles each different word
+    once, however often the texts use it and however many candidates there are.
     """
     asked = (found.where(F.col("candidate").rlike(r"^\p{L}+$"))
              .groupBy(F.lower("candidate").alias("common_word")).agg(F.count("*").alias("places")))
     words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("common_word"))
-    return (words.join(asked, "common_word").groupBy("common_word", "places").count()
+    # Only words of letters are asked for; lower case can add marks to them.
+    used = words.where(F.col("common_word").rlike(r"^[\p{L}\p{M}]+$")).groupBy("common_word").count()
+    return (used.join(asked, "common_word")
             .where(F.col("count") >= F.col("places") + COMMON_USES).select("common_word"))
 
 
