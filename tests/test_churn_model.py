@@ -126,3 +126,17 @@ def test_forest_recovers_a_planted_signal_and_not_noise(spark):
         if not shuffled:
             importance = model.featureImportances.toArray()
             assert importance.argmax() == 4
+
+
+def test_training_partitions_stay_small_on_many_rows(spark, monkeypatch):
+    class Layout:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, data):
+            return data.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    monkeypatch.setattr(churn, "RandomForestClassifier", Layout)
+    rows = spark.range(4_000_000).select(F.col("id").alias("customer_id"), F.lit(0.0).alias("features_vec"),
+                                         F.lit(1.0).alias("label"), F.lit(1.0).alias("weight"))
+    assert churn.train_churn_forest(rows) < 150_000
