@@ -99,3 +99,15 @@ def test_bursts_do_not_depend_on_batches_and_restarts(spark, sf0001, scratch):
     expected = bursts.status_bursts(updates.where("status IS NOT NULL").distinct())
     rows = lambda df: sorted(map(str, df.collect()))
     assert rows(bursts.read_status_bursts(spark, out)) == rows(expected) and expected.count() > 10
+
+
+def test_partners_below_a_buyers_bound_are_not_listed(spark):
+    strong = [(-9.0, 10), (-8.0, 11), (-7.0, 12), (-6.0, 13), (-5.0, 14)]
+    weak = [(-6.0, 20), (-5.5, 21), (-3.0, 22), (-2.0, 23)]
+    partners = spark.createDataFrame([(1, strong), (2, weak)],
+                                     "product_id long, partners array<struct<order: double, partner: long>>")
+    bought = spark.createDataFrame([(7, 1), (7, 2), (8, 2)], "customer_id long, product_id long")
+    got = products.recommendation_candidates(bought, partners, 2).select("customer_id", "because_of", "p.partner").collect()
+    # Buyer 7 has four partners of product 1 with a lift of 6 or more; of product 2 only an equal one can matter.
+    assert sorted(map(tuple, got)) == [(7, 1, 10), (7, 1, 11), (7, 1, 12), (7, 1, 13), (7, 2, 20),
+                                       (8, 2, 20), (8, 2, 21), (8, 2, 22)]
