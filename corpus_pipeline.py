@@ -44,8 +44,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, their number, and a digest of the text that they decode to."""
-    return decode_ids(encode_texts(docs)).select(
+    """Token ids of every text, their number, and a digest of the text that they decode to.
+
+    The ids are stored before they are decoded.  In one pass, a task would keep a Python process
+    for each of the two steps, and an executor the memory of both.
+    """
+    return decode_ids(Scratch(spark, "encoding").store(encode_texts(docs))).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
