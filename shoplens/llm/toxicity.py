@@ -9,6 +9,7 @@ on a bounded sample of labelled texts and then applied to every whole text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,19 +146,19 @@ def train(texts: list[str] | pa.Array, labels: np.ndarray, toxic_share: float, h
     texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
     parts = [piece.column("text") for piece in pieces(pa.RecordBatch.from_arrays([texts], names=["text"]))]
     counts = np.concatenate([np.zeros(0, np.int64), *(split_words(part, PUNCTUATION).counts() for part in parts)])
-    slots, done = np.empty((int(counts.sum()), 1 + len(PREFIXES)), np.int32), 0
+    counts = counts.astype(np.int64)
+    slots, done, row = np.empty((int(counts.sum()), 1 + len(PREFIXES)), np.int32), 0, 0
+    toxic, clean = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
     for part in parts:
         new = _slots(split_words(part, PUNCTUATION))
         slots[done:done + len(new)] = new
         done += len(new)
-    counts = counts.astype(np.int64)
-    word_rows = np.repeat(np.arange(len(counts)), counts)
-    toxic, clean = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
-    for column in slots.T:
-        pairs = word_rows * SLOTS + column
-        pairs = distinct(pairs)
-        for count, label in ((toxic, 1), (clean, 0)):
-            count += np.bincount(pairs[labels[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
+        word_rows = np.repeat(np.arange(row, row + len(part)), counts[row:row + len(part)])
+        row += len(part)
+        for column in new.T:
+            pairs = distinct(word_rows * SLOTS + column)
+            for count, label in ((toxic, 1), (clean, 0)):
+                count += np.bincount(pairs[labels[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
     n_toxic, n_clean = labels.sum(), (1 - labels).sum()
 
     def evidence(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -167,7 +168,7 @@ def train(texts: list[str] | pa.Array, labels: np.ndarray, toxic_share: float, h
     table = evidence(toxic, clean)
     table[0] = 0
     # A training text must not see the evidence that it gave itself.
-    own = labels[word_rows].astype(np.float32)
+    own = np.repeat(labels.astype(np.float32), counts)
     inputs = slots.view(np.float32)  # takes the place of the slots, column by column
     for i in range(slots.shape[1]):
         column = slots[:, i].copy()
@@ -203,17 +204,28 @@ def held_out(column: str = "doc_id") -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> ToxicityModel:
-    """Train on at most about ``sample_rows`` labelled texts outside the held-out fifth, half of them toxic if possible."""
+    """Train on at most about ``sample_rows`` labelled texts outside the held-out fifth, half of them toxic if possible.
+
+    One task trains, so the driver holds the fitted model only and never the texts or their words.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "toxic")
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = {k: min(1.0, sample_rows / 2 / n) for k, n in totals.items()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = known.where(place < F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)))
+    toxic_share = totals.get(1, 0) / max(1, sum(totals.values()))
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int64()})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches([batch.cast(schema) for batch in batches], schema).sort_by("doc_id")
+        model = train(pa.concat_arrays([pa.array([], pa.string()), *rows.column("text").chunks]),
+                      rows.column("toxic").to_numpy(), toxic_share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
     # ``chosen`` has about sample_rows rows at any size of the tables.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-            .toArrow().sort_by("doc_id"))
-    return train(pa.concat_arrays([pa.array([], pa.string()), *rows.column("text").cast(pa.string()).chunks]), rows.column("toxic").to_numpy().astype(np.int64),
-                 totals.get(1, 0) / max(1, sum(totals.values())))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else train([], np.zeros(0, np.int64), toxic_share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,6 +1,9 @@
+import os
+
 import numpy as np
 import pyarrow as pa
 
+from shoplens.llm import toxicity
 from shoplens.llm.toxicity import Network, _sigmoid, fit_toxicity, score_toxicity, toxic_documents, train
 
 
@@ -54,3 +57,10 @@ def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (7, 1)], "doc_id long, toxic int")
     assert score_toxicity(docs, fit_toxicity(docs, labels)).count() == 4
     assert score_toxicity(docs.limit(0), fit_toxicity(docs, labels.limit(0))).count() == 0
+
+
+def test_training_does_not_run_in_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, toxic_share: os.getpid())
+    assert fit_toxicity(docs, labels) != os.getpid()
